@@ -25,6 +25,9 @@ from nutrispark.sources.feed import read_feed
 
 FEED_TABLE = "food_records"
 
+# Version of the release layout; a change of layout publishes into new folders.
+RELEASE_FORMAT = "2"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of the folder."""
@@ -39,7 +42,7 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_root(spark: SparkSession, data_dir: str, source: str = FEED_TABLE) -> str:
     """Where releases of this folder's feed are published."""
     location = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
-    key = hashlib.sha1(f"{location}/{source}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{location}/{source}/format-{RELEASE_FORMAT}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/nutrispark/releases/{source}-{key}"
 
 

@@ -32,16 +32,28 @@ def with_dense_ids(
 
     Rows are range-partitioned on the ordering (Spark samples the split
     points), sorted within each partition, and given their position inside
-    the partition. A tiny per-partition count table, one row per partition,
-    turns positions into global ids. ``order`` must be a total order over
-    distinct rows; rows equal on every ordering column get consecutive ids in
-    unspecified order.
+    the partition. The tagged rows are checkpointed to the shared checkpoint
+    folder: split points come from a sample whose rows arrive in a
+    run-dependent order, so positions and counts must be taken from one
+    materialised copy. A tiny per-partition count table, one row per
+    partition, then turns positions into global ids. ``order`` must be a
+    total order over distinct rows; rows equal on every ordering column get
+    consecutive ids in unspecified order.
+
+    With ``num_partitions=1`` (for small vocabularies such as category
+    names) a plain window numbers the rows in one task instead.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n == 1:
+        return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    tagged = (
+        ranged.withColumn("_pid", F.spark_partition_id())
+        .withColumn(
+            "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        )
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

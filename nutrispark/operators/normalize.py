@@ -30,10 +30,16 @@ def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_last()
 
 
+# Name dimensions (categories, nutrient groups, nutrients) come from the feed's
+# small vocabulary of labels, which does not grow with the number of
+# measurements, so they are numbered in a single partition.
+VOCABULARY_PARTITIONS = 1
+
+
 def name_dimension(cleaned: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values of ``column`` numbered 1..N by code point."""
     names = cleaned.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct()
-    return with_dense_ids(names, [_asc("name")]).select("id", "name")
+    return with_dense_ids(names, [_asc("name")], num_partitions=VOCABULARY_PARTITIONS).select("id", "name")
 
 
 def categories(cleaned: DataFrame) -> DataFrame:
@@ -86,7 +92,11 @@ def nutrients(cleaned: DataFrame, nutrient_categories_df: DataFrame) -> DataFram
         nutrient_categories_df.select(F.col("id").alias("category_id"), F.col("name").alias("nutrient_category"))
     )
     resolved = ordinary.unionByName(ratio).join(groups, "nutrient_category", "left")
-    numbered = with_dense_ids(resolved, [_asc("nutrient_category"), _asc("name"), _asc("unit")])
+    numbered = with_dense_ids(
+        resolved,
+        [_asc("nutrient_category"), _asc("name"), _asc("unit")],
+        num_partitions=VOCABULARY_PARTITIONS,
+    )
     return numbered.select(*NUTRIENTS_COLUMNS)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nutrispark.operators import analytics as an
 from nutrispark.operators import clean as cl
 from nutrispark.operators import normalize as nm
+from nutrispark.operators import quality as qa
 from nutrispark.operators import search as se
 from nutrispark.plans import release as rp
 from nutrispark.session import shared_dir
@@ -273,4 +274,73 @@ def intake_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.current_entries(table(spark, data_dir, "intake_log"))
 
 
+def fuzzy_food_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    pub = _postings(spark, data_dir)
+    matches = se.match_foods(table(spark, data_dir, "search_terms"), pub.release.foods, pub.food_postings)
+    return an.fuzzy_food_lookup(pub.release, matches)
+
+
+def meal_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    pub = _postings(spark, data_dir)
+    return an.meal_from_labels(pub.release, table(spark, data_dir, "meal_labels"), pub.food_postings)
+
+
+def similar_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.similar_foods(release(spark, data_dir), table(spark, data_dir, "food_requests"))
+
+
+def healthier_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.healthier_alternatives(release(spark, data_dir), table(spark, data_dir, "food_requests"))
+
+
+# --------------------------------------------------------------------------
+# Quality
+
+
+def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_row_counts(release(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_foreign_keys(release(spark, data_dir))
+
+
+def check_required_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_required_members(release(spark, data_dir))
+
+
+def check_nutrient_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_nutrient_coverage(release(spark, data_dir))
+
+
+def check_no_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_no_negatives(release(spark, data_dir))
+
+
+def check_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_duplicate_codes(release(spark, data_dir))
+
+
+def check_declared_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.check_declared_constraints(release(spark, data_dir))
+
+
+def check_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    pub = published(spark, data_dir)
+    return qa.check_search_index(spark, pub.release, pub.food_postings, pub.nutrient_postings)
+
+
+def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    pub = published(spark, data_dir)
+    return qa.validate_release(spark, pub.release, pub.food_postings, pub.nutrient_postings)
+
+
+def nutrient_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.nutrient_outliers(release(spark, data_dir))
+
+
+def nutrient_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.nutrient_outliers_approx(release(spark, data_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "os", "hashlib"}]

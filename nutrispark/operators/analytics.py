@@ -513,3 +513,186 @@ def nutrient_wide_matrix(rel: Release) -> DataFrame:
     )
     foods = rel.foods.select(F.col("id").alias("food_id"), "code", "name_zh")
     return maps.join(foods, "food_id").select("food_id", "code", "name_zh", "nutrients")
+
+
+# --------------------------------------------------------------------------
+# Search-driven scenarios
+
+FUZZY_NUTRIENTS = [ENERGY, PROTEIN, FAT, CARBOHYDRATE]
+
+
+def fuzzy_food_lookup(
+    rel: Release, matches: DataFrame, names: list[str] | None = None
+) -> DataFrame:
+    """Every matching food of every term with its facts of the chosen nutrients.
+
+    ``matches`` holds (term_id, food_id) pairs from the batch search.
+    Repeated facts repeat; foods without such a fact give no rows.
+    """
+    facts = named_facts(rel, names or FUZZY_NUTRIENTS)
+    foods = rel.foods.select(F.col("id").alias("food_id"), "name_zh")
+    return (
+        matches.join(facts, "food_id")
+        .join(foods, "food_id")
+        .select("term_id", "food_id", "name_zh", F.col("name").alias("nutrient"), "unit", "value_per_100g")
+    )
+
+
+def label_foods(rel: Release, labels: DataFrame, postings: DataFrame) -> DataFrame:
+    """Pick one food per distinct trimmed label: ``label, food_id``.
+
+    Exact name_zh first (smallest id), then the shortest name_zh containing
+    the label (then smallest id), then an exact code (smallest id). Case
+    matters. Labels are deduplicated before matching, so a popular dish is
+    matched once however many meals show it.
+    """
+    from nutrispark.operators.search import match_terms
+
+    distinct = labels.select(F.col("label").alias("term")).distinct().withColumn("term_id", F.col("term"))
+    foods = rel.foods
+    exact = foods.groupBy(F.col("name_zh").alias("label")).agg(F.min("id").alias("exact_id"))
+    by_code = foods.where(F.col("code").isNotNull()).groupBy(F.col("code").alias("label")).agg(
+        F.min("id").alias("code_id")
+    )
+    contained = (
+        match_terms(distinct, foods, postings, long_fields=["name_zh"], short_fields=["name_zh"], case_sensitive=True)
+        .join(foods.select(F.col("id").alias("food_id"), F.char_length("name_zh").alias("len")), "food_id")
+        .groupBy(F.col("term_id").alias("label"))
+        .agg(F.min_by("food_id", F.struct("len", "food_id")).alias("contains_id"))
+    )
+    return (
+        distinct.select(F.col("term").alias("label"))
+        .join(exact, "label", "left")
+        .join(contained, "label", "left")
+        .join(by_code, "label", "left")
+        .select("label", F.coalesce("exact_id", "contains_id", "code_id").alias("food_id"))
+        .where(F.col("food_id").isNotNull())
+    )
+
+
+def meal_from_labels(
+    rel: Release, meal_labels: DataFrame, postings: DataFrame, names: list[str] | None = None
+) -> DataFrame:
+    """Match recognised dish labels to foods and total each meal's nutrients."""
+    items = meal_labels.select("meal_id", utrim("label").alias("label"), "grams").where(
+        F.col("label").isNotNull() & (F.col("label") != F.lit(""))
+    )
+    picked = label_foods(rel, items.select("label"), postings)
+    matched = items.join(picked, "label").select("meal_id", "food_id", "grams")
+    return meal_totals(rel, matched, names)
+
+
+def _requested_anchors(rel: Release, requests: DataFrame, values: DataFrame) -> DataFrame:
+    asked = requests.select("request_id", utrim("code").alias("code")).where(F.col("code").isNotNull())
+    foods = rel.foods.select(F.col("id").alias("food_id"), "code", "category_id")
+    return (
+        asked.join(foods, "code")
+        .join(values, "food_id")
+        .dropDuplicates(["request_id", "food_id"])
+        .withColumnRenamed("food_id", "anchor_id")
+    )
+
+
+def _first_codes(cands: DataFrame, keys: list[str], keep: int) -> DataFrame:
+    """Candidates restricted, per value of ``keys``, to the foods of the first ``keep`` codes.
+
+    For any anchor, its top k among candidates sharing the same key values
+    come from the first k+1 codes (ordered by smallest food id), since at
+    most one of those codes is the anchor's own. The row-number filter lets
+    Spark keep a local top per key before the shuffle.
+    """
+    per_code = cands.groupBy(*keys, "code").agg(F.min("food_id").alias("first_id"))
+    w = Window.partitionBy(*keys).orderBy("first_id", "code")
+    kept = per_code.withColumn("r", F.row_number().over(w)).where(F.col("r") <= F.lit(keep))
+    return cands.join(kept.select(*keys, "code"), [*keys, "code"], "left_semi")
+
+
+def _band(col: Column, width: float) -> Column:
+    # Slightly wider than the tolerance so float rounding in the division can
+    # never push two values within tolerance more than one band apart.
+    return F.floor(col / F.lit(width * (1.0 + 1e-9))).cast("bigint")
+
+
+def similar_foods(
+    rel: Release,
+    requests: DataFrame,
+    nutrient: str = PROTEIN,
+    tolerance: float = 2.0,
+    k: int = 5,
+    same_category: bool = False,
+) -> DataFrame:
+    """For each requested food, the k foods nearest in one nutrient within a tolerance.
+
+    A band join replaces the all-pairs comparison: foods fall into bands of
+    the tolerance's width and an anchor meets only its own and the two
+    neighbouring bands.
+    """
+    values = food_nutrient_max(rel, [nutrient]).select("food_id", "value")
+    foods = rel.foods.select(F.col("id").alias("food_id"), "code", "category_id")
+    cands = values.join(foods, "food_id")
+    keys = ["value", "category_id"] if same_category else ["value"]
+    if same_category:
+        cands = cands.where(F.col("category_id").isNotNull())
+    cands = _first_codes(cands, keys, k + 1)
+    anchors = _requested_anchors(rel, requests, values).select(
+        "request_id", "anchor_id", F.col("code").alias("a_code"),
+        F.col("category_id").alias("a_cat"), F.col("value").alias("a_value"),
+    )
+    if tolerance > 0:
+        cands = cands.withColumn("band", _band(F.col("value"), tolerance))
+        anchors = anchors.withColumn(
+            "band", F.explode(F.sequence(_band(F.col("a_value"), tolerance) - 1, _band(F.col("a_value"), tolerance) + 1))
+        )
+    else:
+        cands = cands.withColumn("band", F.col("value"))
+        anchors = anchors.withColumn("band", F.col("a_value"))
+    on = ["band"]
+    if same_category:
+        cands = cands.withColumn("a_cat", F.col("category_id"))
+        on = ["band", "a_cat"]
+    diff = F.col("value") - F.col("a_value")
+    pairs = (
+        anchors.join(cands, on)
+        .where((F.abs(diff) <= F.lit(tolerance)) & ~F.col("code").eqNullSafe(F.col("a_code")))
+        .select("request_id", "anchor_id", "food_id", diff.alias("diff"))
+    )
+    w = Window.partitionBy("request_id", "anchor_id").orderBy(F.abs("diff"), "food_id")
+    return (
+        pairs.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= F.lit(k))
+        .select("request_id", "anchor_id", F.col("rank").cast("int"), "food_id", "diff")
+    )
+
+
+def healthier_alternatives(
+    rel: Release, requests: DataFrame, tolerance: float = 2.0, k: int = 5
+) -> DataFrame:
+    """Foods with similar protein and strictly less fat, best k per requested food."""
+    values = food_values(rel, {"protein": PROTEIN, "fat": FAT}).where(
+        F.col("protein").isNotNull() & F.col("fat").isNotNull()
+    )
+    foods = rel.foods.select(F.col("id").alias("food_id"), "code")
+    cands = _first_codes(values.join(foods, "food_id"), ["protein", "fat"], k + 1)
+    anchors = _requested_anchors(rel, requests, values).select(
+        "request_id", "anchor_id", F.col("code").alias("a_code"),
+        F.col("protein").alias("a_protein"), F.col("fat").alias("a_fat"),
+    )
+    if tolerance > 0:
+        cands = cands.withColumn("band", _band(F.col("protein"), tolerance))
+        b = _band(F.col("a_protein"), tolerance)
+        anchors = anchors.withColumn("band", F.explode(F.sequence(b - 1, b + 1)))
+    else:
+        cands = cands.withColumn("band", F.col("protein"))
+        anchors = anchors.withColumn("band", F.col("a_protein"))
+    pdiff = F.abs(F.col("protein") - F.col("a_protein"))
+    pairs = anchors.join(cands, "band").where(
+        (pdiff <= F.lit(tolerance))
+        & (F.col("fat") < F.col("a_fat"))
+        & ~F.col("code").eqNullSafe(F.col("a_code"))
+    )
+    w = Window.partitionBy("request_id", "anchor_id").orderBy("fat", pdiff, "food_id")
+    return (
+        pairs.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= F.lit(k))
+        .select("request_id", "anchor_id", F.col("rank").cast("int"), "food_id", "protein", "fat")
+    )

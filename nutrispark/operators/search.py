@@ -64,50 +64,73 @@ def _rarest_gram_candidates(
     return rarest.join(relevant, "gram").select("term_id", "lterm", *key_cols)
 
 
-def match_foods(terms: DataFrame, foods: DataFrame, postings: DataFrame) -> DataFrame:
-    """All (term_id, food_id) pairs where the term is found in a food name.
-
-    Terms of one or two characters are matched against ``name_zh`` only,
-    through an equi-join on the name's 1- and 2-character windows. Longer
-    terms are matched against ``name_zh``, ``name_en`` and ``alias`` through
-    the postings. Matching is case-insensitive by Unicode lower-casing;
-    terms are used untrimmed and literally; null and empty terms match
-    nothing. Each pair appears once.
+def match_terms(
+    terms: DataFrame,
+    foods: DataFrame,
+    postings: DataFrame,
+    long_fields: list[str] | None = None,
+    short_fields: list[str] | None = None,
+    case_sensitive: bool = False,
+) -> DataFrame:
+    """All (term_id, food_id) pairs where the term occurs in a food name field.
+
+    Terms of one or two characters are matched against ``short_fields``
+    through an equi-join on the fields' 1- and 2-character windows; longer
+    terms against ``long_fields`` through the postings. Without
+    ``case_sensitive`` both sides are lower-cased (Unicode); with it the
+    lower-cased postings still select candidates, which are then confirmed
+    with exact case. Terms are used untrimmed and literally; null and empty
+    terms match nothing. Each pair appears once.
     """
-    t = terms.select("term_id", F.col("term"), F.lower("term").alias("lterm")).where(
+    long_fields = long_fields or FOOD_SEARCH_FIELDS
+    short_fields = short_fields or ["name_zh"]
+    t = terms.select("term_id", "term", F.lower("term").alias("lterm")).where(
         F.col("term").isNotNull() & (F.char_length("term") > 0)
     )
+    cmp = "term" if case_sensitive else "lterm"
     is_short = F.char_length("term") < 3
-    short = t.where(is_short & (F.char_length("lterm") <= 2))
-    short_long_lower = t.where(is_short & (F.char_length("lterm") > 2))
-    long_terms = t.where(~is_short)
-
-    zh = foods.select(F.col("id").alias("food_id"), F.lower("name_zh").alias("lname"))
-    windows = zh.select(
-        "food_id",
-        F.explode(F.array_union(char_ngrams("lname", 1), char_ngrams("lname", 2))).alias("lterm"),
+    short = t.where(is_short & (F.char_length(cmp) <= 2))
+    long_terms = t.where(~is_short | (F.char_length(cmp) > 2)).withColumn(
+        "fields",
+        F.when(is_short, F.array(*[F.lit(f) for f in short_fields])).otherwise(
+            F.array(*[F.lit(f) for f in long_fields])
+        ),
     )
-    short_hits = short.join(windows, "lterm").select("term_id", "food_id")
 
-    fields = foods.select(F.col("id").alias("food_id"), *FOOD_SEARCH_FIELDS).unpivot(
-        ["food_id"], FOOD_SEARCH_FIELDS, "field", "value"
+    def norm(c: str):
+        return F.col(c) if case_sensitive else F.lower(c)
+
+    fields = foods.select(F.col("id").alias("food_id"), *sorted(set(long_fields) | set(short_fields))).unpivot(
+        ["food_id"], sorted(set(long_fields) | set(short_fields)), "field", "value"
     )
-    cands = _rarest_gram_candidates(
-        long_terms.unionByName(short_long_lower), postings, "food_id", ["food_id", "field"]
+    windows = (
+        fields.where(F.col("field").isin(*short_fields))
+        .select("food_id", norm("value").alias("v"))
+        .select("food_id", F.explode(F.array_union(char_ngrams("v", 1), char_ngrams("v", 2))).alias(cmp))
     )
-    # Short terms whose lower-cased form grew past two characters may only
-    # match name_zh, like every other short term.
-    short_ids = short_long_lower.select("term_id", F.lit(True).alias("zh_only"))
+    short_hits = short.join(windows, cmp).select("term_id", "food_id")
+
+    cands = _rarest_gram_candidates(long_terms, postings, "food_id", ["food_id", "field"])
     confirmed = (
-        cands.join(fields, ["food_id", "field"])
-        .join(short_ids, "term_id", "left")
-        .where(F.contains(F.lower("value"), F.col("lterm")))
-        .where(F.col("zh_only").isNull() | (F.col("field") == F.lit("name_zh")))
+        cands.join(long_terms.select("term_id", "term", "fields"), "term_id")
+        .where(F.array_contains("fields", F.col("field")))
+        .join(fields, ["food_id", "field"])
+        .where(F.contains(norm("value"), F.col(cmp)))
         .select("term_id", "food_id")
     )
     return short_hits.unionByName(confirmed).distinct()
 
 
+def match_foods(terms: DataFrame, foods: DataFrame, postings: DataFrame) -> DataFrame:
+    """Search-term matches: short terms in name_zh, longer ones in any name field.
+
+    Case-insensitive by Unicode lower-casing; each (term_id, food_id) once.
+    Terms of one or two characters scan the Chinese name; three or more use
+    the trigram postings of name_zh, name_en and alias.
+    """
+    return match_terms(terms, foods, postings)
+
+
 def match_nutrients(terms: DataFrame, nutrients: DataFrame, postings: DataFrame) -> DataFrame:
     """All (term_id, nutrient_id) pairs for terms of three or more characters."""
     t = terms.select("term_id", F.lower("term").alias("lterm")).where(

@@ -21,8 +21,11 @@ from nutrispark.operators import normalize as nm
 from nutrispark.operators import quality as qa
 from nutrispark.operators import search as se
 from nutrispark.plans import release as rp
+from nutrispark.plans.diary import DiaryTable
+from nutrispark.plans.sql_console import run_sql
 from nutrispark.session import shared_dir
 from nutrispark.sources.feed import read_feed
+from nutrispark.sources.json_feed import feed_from_records, parse_lines
 
 FEED_TABLE = "food_records"
 
@@ -55,7 +58,9 @@ def published(spark: SparkSession, data_dir: str) -> rp.PublishedRelease:
     root = release_root(spark, data_dir)
     key = (spark.sparkContext.applicationId, root)
     if key not in _OPENED:
-        _OPENED[key] = rp.ensure_release(spark, feed(spark, data_dir), root, f"{FEED_TABLE}.parquet")
+        _OPENED[key] = rp.ensure_release(
+            spark, feed(spark, data_dir), root, f"{data_dir.rstrip('/')}/{FEED_TABLE}.parquet"
+        )
     return _OPENED[key]
 
 
@@ -271,7 +276,11 @@ def nutrient_wide_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intake_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.current_entries(table(spark, data_dir, "intake_log"))
+    """Merge the diary log into a new written diary table and read its current entries."""
+    stamp = rp.new_attempt_path("").lstrip("/")
+    diary = DiaryTable(spark, f"{shared_dir(spark)}/nutrispark/diary/{stamp}")
+    diary.merge(table(spark, data_dir, "intake_log"))
+    return diary.current()
 
 
 def fuzzy_food_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,4 +352,55 @@ def nutrient_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.nutrient_outliers_approx(release(spark, data_dir))
 
 
+# --------------------------------------------------------------------------
+# Builds, files and the SQL console
+
+
+def build_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish a new release of the folder's feed; one row per table."""
+    root = release_root(spark, data_dir)
+    pub, _ = rp.build_release(spark, feed(spark, data_dir), root, f"{data_dir.rstrip('/')}/{FEED_TABLE}.parquet")
+    _OPENED[(spark.sparkContext.applicationId, root)] = pub
+    return rp.release_counts(spark, root)
+
+
+def ingest_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the delivered JSON lines (``feed_lines``); bad lines are quarantined."""
+    return parse_lines(table(spark, data_dir, "feed_lines")).records
+
+
+def build_release_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the delivered JSON lines, then build and publish a release of them."""
+    parsed = parse_lines(table(spark, data_dir, "feed_lines"))
+    root = release_root(spark, data_dir, source="feed_lines")
+    rp.build_release(
+        spark,
+        feed_from_records(parsed.records),
+        root,
+        f"{data_dir.rstrip('/')}/feed_lines.parquet",
+        quarantine=parsed.quarantine,
+    )
+    return rp.release_counts(spark, root)
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five tables (without search postings) as a new release and read them back."""
+    root = release_root(spark, data_dir, source="food_records-tables")
+    pub, _ = rp.build_release(
+        spark, feed(spark, data_dir), root, f"{data_dir.rstrip('/')}/{FEED_TABLE}.parquet", with_search=False
+    )
+    spark_rows = [(name, df.count()) for name, df in pub.release.tables().items()]
+    return spark.createDataFrame(spark_rows, "table_name string, row_count bigint")
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The build report of the folder's newest release."""
+    return rp.read_report(spark, published(spark, data_dir).path)
+
+
+def sql_over_release(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
+    """A user's SQL over the published tables; by default a ten-food preview."""
+    return run_sql(spark, release(spark, data_dir), text)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "os", "hashlib"}]

@@ -27,6 +27,7 @@ from nutrispark.schema import RATIO_PREFIX, TABLE_NAMES
 POSTING_TABLES = ["food_postings", "nutrient_postings"]
 MANIFEST = "_manifest"
 REPORT = "_report"
+QUARANTINE = "_quarantine"
 
 # How each published table is laid out on disk, so lookups by these columns
 # skip files and row groups through Parquet min/max statistics.
@@ -173,14 +174,21 @@ def build_release(
     root: str,
     input_name: str,
     with_search: bool = True,
+    quarantine: DataFrame | None = None,
 ) -> tuple[PublishedRelease, DataFrame]:
     """Clean, normalise and publish ``feed`` as a new release below ``root``.
 
     The cleaned feed is persisted once and reused by every table. Each
     dimension is written and read back before the facts join against it,
-    so ids are fixed once. Returns the read-back release and its report.
+    so ids are fixed once. Lines rejected while reading the feed, if given,
+    are kept beside the tables (``_quarantine``) and counted in the report's
+    warnings. Returns the read-back release and its report.
     """
     attempt = new_attempt_path(root)
+    rejected = 0
+    if quarantine is not None:
+        quarantine.write.mode("errorifexists").parquet(f"{attempt}/{QUARANTINE}")
+        rejected = spark.read.parquet(f"{attempt}/{QUARANTINE}").count()
     cleaned = clean_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total_records = cleaned.count()
@@ -203,9 +211,10 @@ def build_release(
     release = Release(cats, groups, foods, nutrients, facts)
     counts = {name: df.count() for name, df in release.tables().items()}
     pms = nutrients.where(F.col("name").startswith(RATIO_PREFIX)).count()
-    report = report_frame(
-        spark, input_name, total_records, counts, pms, with_search, build_warnings(losses, with_search)
-    )
+    warnings = build_warnings(losses, with_search)
+    if rejected:
+        warnings.append(f"feed lines that are not JSON were quarantined: {rejected}")
+    report = report_frame(spark, input_name, total_records, counts, pms, with_search, warnings)
     report.coalesce(1).write.mode("errorifexists").json(f"{attempt}/{REPORT}")
     _write_manifest(spark, attempt, input_name, counts)
     return PublishedRelease(attempt, release, fposts, nposts), report
@@ -226,6 +235,18 @@ def ensure_release(
     return published
 
 
+REPORT_SCHEMA = (
+    "input_file string, counts struct<total_records:bigint,foods:bigint,categories:bigint,"
+    "nutrient_categories:bigint,nutrients:bigint,food_nutrients:bigint>, "
+    "pms_records_processed bigint, fts_enabled boolean, warnings array<string>"
+)
+
+
+def read_report(spark: SparkSession, release_path: str) -> DataFrame:
+    """The build report written beside a release's tables."""
+    return spark.read.schema(REPORT_SCHEMA).json(f"{release_path}/{REPORT}")
+
+
 def release_counts(spark: SparkSession, root: str) -> DataFrame:
     """``table_name, row_count`` of the newest complete release, in table order."""
     manifest = read_manifest(spark, root)

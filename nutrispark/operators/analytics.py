@@ -111,7 +111,7 @@ def foods_by_name(rel: Release, term: str = "雞胸肉", k: int = 20) -> DataFra
     hits = rel.foods.where(F.contains(ascii_lower(F.col("name_zh")), ascii_lower(F.lit(term))))
     return (
         hits.join(_category_names(rel), "category_id")
-        .orderBy("code", "id")
+        .orderBy(F.col("code").asc_nulls_last(), "id")
         .limit(k)
         .select("code", "name_zh", "name_en", "category")
     )
@@ -189,7 +189,7 @@ def foods_in_category(rel: Release, category: str = "肉類", k: int = 10) -> Da
     cat = rel.categories.where(F.col("name") == F.lit(category)).select(F.col("id").alias("category_id"))
     return (
         rel.foods.join(F.broadcast(cat), "category_id", "left_semi")
-        .orderBy("code", "id")
+        .orderBy(F.col("code").asc_nulls_last(), "id")
         .limit(k)
         .select("name_zh", "code")
     )

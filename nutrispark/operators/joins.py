@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None
+) -> DataFrame:
+    """Broadcast ``df`` only when its size is known to be small.
 
-    Counting is one cheap action on a published (Parquet) table, whose row
-    count comes from file footers. Larger inputs are returned unchanged so the
-    planner uses a shuffle join and adaptive skew handling instead.
+    With ``known_rows`` (a count taken from a manifest, or a fixed bound such
+    as k in a top-k) the broadcast is requested explicitly when it is within
+    ``max_rows``. Otherwise no hint is given: the planner compares the
+    table's size estimate with ``spark.sql.autoBroadcastJoinThreshold``, and
+    adaptive execution re-plans from the measured size of each shuffle, so a
+    dimension is broadcast while small and joined by shuffle once it grows,
+    without running an extra job to count it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if known_rows is not None and known_rows <= max_rows:
         return F.broadcast(df)
     return df
 

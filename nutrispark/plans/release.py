@@ -13,7 +13,6 @@ import datetime as dt
 import uuid
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -28,6 +27,7 @@ POSTING_TABLES = ["food_postings", "nutrient_postings"]
 MANIFEST = "_manifest"
 REPORT = "_report"
 QUARANTINE = "_quarantine"
+CLEANED = "_cleaned"
 
 # How each published table is laid out on disk, so lookups by these columns
 # skip files and row groups through Parquet min/max statistics.
@@ -189,21 +189,22 @@ def build_release(
     if quarantine is not None:
         quarantine.write.mode("errorifexists").parquet(f"{attempt}/{QUARANTINE}")
         rejected = spark.read.parquet(f"{attempt}/{QUARANTINE}").count()
-    cleaned = clean_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total_records = cleaned.count()
-        cats = write_table(nm.categories(cleaned), f"{attempt}/categories", LAYOUT["categories"], 1)
-        groups = write_table(
-            nm.nutrient_categories(cleaned), f"{attempt}/nutrient_categories", LAYOUT["nutrient_categories"], 1
-        )
-        foods = write_table(nm.foods(cleaned, cats), f"{attempt}/foods", LAYOUT["foods"])
-        nutrients = write_table(nm.nutrients(cleaned, groups), f"{attempt}/nutrients", LAYOUT["nutrients"], 1)
-        facts = write_table(
-            nm.food_nutrients(cleaned, foods, nutrients), f"{attempt}/food_nutrients", LAYOUT["food_nutrients"]
-        )
-        losses = {r["reason"]: r["row_count"] for r in loss_audit(cleaned).collect()}
-    finally:
-        cleaned.unpersist()
+    # The cleaned feed is written once beside the tables and read back: every
+    # table reads it (each only its own columns), its lineage is cut, and a
+    # lost executor costs a re-read, not a re-clean of the feed.
+    clean_feed(feed).write.mode("errorifexists").parquet(f"{attempt}/{CLEANED}")
+    cleaned = spark.read.parquet(f"{attempt}/{CLEANED}")
+    total_records = cleaned.count()
+    cats = write_table(nm.categories(cleaned), f"{attempt}/categories", LAYOUT["categories"], 1)
+    groups = write_table(
+        nm.nutrient_categories(cleaned), f"{attempt}/nutrient_categories", LAYOUT["nutrient_categories"], 1
+    )
+    foods = write_table(nm.foods(cleaned, cats), f"{attempt}/foods", LAYOUT["foods"])
+    nutrients = write_table(nm.nutrients(cleaned, groups), f"{attempt}/nutrients", LAYOUT["nutrients"], 1)
+    facts = write_table(
+        nm.food_nutrients(cleaned, foods, nutrients), f"{attempt}/food_nutrients", LAYOUT["food_nutrients"]
+    )
+    losses = {r["reason"]: r["row_count"] for r in loss_audit(cleaned).collect()}
     fposts = nposts = None
     if with_search:
         fposts = write_table(food_postings(foods), f"{attempt}/food_postings", LAYOUT["food_postings"])

@@ -30,7 +30,7 @@ from nutrispark.sources.json_feed import feed_from_records, parse_lines
 FEED_TABLE = "food_records"
 
 # Version of the release layout; a change of layout publishes into new folders.
-RELEASE_FORMAT = "2"
+RELEASE_FORMAT = "3"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -344,6 +344,12 @@ def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.validate_release(spark, pub.release, pub.food_postings, pub.nutrient_postings)
 
 
+def check_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published table's files are clustered on its lookup column."""
+    pub = published(spark, data_dir)
+    return qa.check_lookup_layout(spark, pub.path, rp.LAYOUT)
+
+
 def nutrient_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.nutrient_outliers(release(spark, data_dir))
 

@@ -64,10 +64,13 @@ def write_table(df: DataFrame, path: str, sort_by: list[str], partitions: int |
     recompute them from the feed.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_last() for c in sort_by]
+    # Without a fixed count, adaptive execution merges neighbouring ranges up
+    # to the advisory partition size, so small tables become one file and
+    # large ones many, each file holding one contiguous key range.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     (
-        df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in sort_by])
-        .sortWithinPartitions(*sort_by)
+        ranged.sortWithinPartitions(*sort_by)
         .write.mode("errorifexists")
         .parquet(path)
     )

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from nutrispark.operators import normalize as nm
@@ -42,6 +43,20 @@ LAYOUT = {
 }
 
 
+# Tables split into one folder per value of a column: facts per nutrient, so
+# a job about a few nutrients reads only their folders.
+PARTITIONED = {"food_nutrients": "nutrient_id"}
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("food_id", T.LongType()),
+        T.StructField("nutrient_id", T.LongType()),
+        T.StructField("value_per_100g", T.DoubleType()),
+        T.StructField("sample_count", T.IntegerType()),
+        T.StructField("std_deviation", T.DoubleType()),
+    ]
+)
+
+
 class PublishedRelease(NamedTuple):
     """A complete release read back from storage."""
 
@@ -57,11 +72,19 @@ def new_attempt_path(root: str) -> str:
     return f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str, sort_by: list[str], partitions: int | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame,
+    path: str,
+    sort_by: list[str],
+    partitions: int | None = None,
+    partition_by: str | None = None,
+) -> DataFrame:
     """Write ``df`` range-clustered on ``sort_by`` and read it back.
 
     Reading back pins the values (ids included), so later steps never
-    recompute them from the feed.
+    recompute them from the feed. With ``partition_by`` the table is also
+    split into one folder per value of that column, which lets a join with a
+    filtered dimension skip the other folders (dynamic partition pruning).
     """
     spark = df.sparkSession
     order = [F.col(c).asc_nulls_last() for c in sort_by]
@@ -69,12 +92,18 @@ def write_table(df: DataFrame, path: str, sort_by: list[str], partitions: int |
     # to the advisory partition size, so small tables become one file and
     # large ones many, each file holding one contiguous key range.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    (
-        ranged.sortWithinPartitions(*sort_by)
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
-    return spark.read.parquet(path)
+    writer = ranged.sortWithinPartitions(*sort_by).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return read_table(spark, path, df.schema)
+
+
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a published table, keeping the column order and types it was written with."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _write_manifest(spark: SparkSession, attempt: str, input_name: str, counts: dict[str, int]) -> None:
@@ -103,7 +132,8 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def open_release(spark: SparkSession, path: str) -> PublishedRelease:
     """Read the tables of one complete release folder."""
-    tables = {name: spark.read.parquet(f"{path}/{name}") for name in TABLE_NAMES}
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in TABLE_NAMES if name != "food_nutrients"}
+    tables["food_nutrients"] = read_table(spark, f"{path}/food_nutrients", FACT_SCHEMA)
     postings = {}
     for name in POSTING_TABLES:
         try:
@@ -205,7 +235,10 @@ def build_release(
     foods = write_table(nm.foods(cleaned, cats), f"{attempt}/foods", LAYOUT["foods"])
     nutrients = write_table(nm.nutrients(cleaned, groups), f"{attempt}/nutrients", LAYOUT["nutrients"], 1)
     facts = write_table(
-        nm.food_nutrients(cleaned, foods, nutrients), f"{attempt}/food_nutrients", LAYOUT["food_nutrients"]
+        nm.food_nutrients(cleaned, foods, nutrients),
+        f"{attempt}/food_nutrients",
+        LAYOUT["food_nutrients"],
+        partition_by=PARTITIONED["food_nutrients"],
     )
     losses = {r["reason"]: r["row_count"] for r in loss_audit(cleaned).collect()}
     fposts = nposts = None

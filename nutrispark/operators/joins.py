@@ -68,3 +68,54 @@ def with_dense_ids(
         id_col, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint")
     )
     return numbered.drop("_pid", "_pos", "_offset")
+
+
+# A key counts as hot when a sample shows it on at least this share of rows;
+# at most 1 / HOT_KEY_SHARE keys can qualify, so the list is bounded.
+HOT_KEY_SHARE = 0.01
+HOT_KEY_SAMPLE = 0.01
+SALT_BUCKETS = 64
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE) -> list:
+    """Keys holding at least ``share`` of the rows, estimated from a sample.
+
+    The sample is aggregated on the executors; only keys above the share
+    reach the driver, and there can be at most ``1 / share`` of them.
+    """
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
+    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        return []
+    limit = max(2, int(total * share))
+    return [r[0] for r in counted.where(F.col("n") >= F.lit(limit)).limit(int(1 / share) + 1).collect()]
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    hot: list,
+    salt_from: list[str],
+    buckets: int = SALT_BUCKETS,
+    how: str = "inner",
+) -> DataFrame:
+    """Equi-join on ``key`` that spreads the rows of hot keys over ``buckets`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of ``salt_from``
+    (deterministic, so a retried task sends every row to the same place);
+    the matching rows of ``small`` are copied once per salt. Other keys keep
+    salt 0 and join as usual, so only the few hot keys pay for the copies.
+    """
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(*hot)
+    salted_big = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*salt_from), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    )
+    salted_small = small.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutrispark.functions.text import parse_double, utrim
-from nutrispark.operators.joins import broadcast_if_small, with_dense_ids
+from nutrispark.operators.joins import broadcast_if_small, hot_keys, salted_join, with_dense_ids
 from nutrispark.schema import (
     FACT_COLUMNS,
     FOOD_ATTRIBUTES,
@@ -145,7 +145,11 @@ def _facts(measured: DataFrame, foods_df: DataFrame, nutrients_df: DataFrame) ->
     nut = broadcast_if_small(nutrients_df.select(F.col("id").alias("nutrient_id"), "name"))
     food = foods_df.select(F.col("id").alias("food_id"), "code").where(F.col("code").isNotNull())
     with_nutrient = measured.where(F.col("code").isNotNull()).join(nut, "name")
-    return with_nutrient.join(food, "code").select(*FACT_COLUMNS)
+    # A food measured again and again (a reference sample) can hold a large
+    # share of all rows; its rows are salted so they spread over many tasks.
+    hot = hot_keys(with_nutrient, "code")
+    salt_from = ["code", "name", "value_per_100g", "sample_count", "std_deviation"]
+    return salted_join(with_nutrient, food, "code", hot, salt_from).select(*FACT_COLUMNS)
 
 
 def fact_scalar_values(cleaned: DataFrame, foods_df: DataFrame, nutrients_df: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from nutrispark.sources.json_feed import feed_from_records, parse_lines
 FEED_TABLE = "food_records"
 
 # Version of the release layout; a change of layout publishes into new folders.
-RELEASE_FORMAT = "5"
+RELEASE_FORMAT = "6"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -211,7 +212,7 @@ def build_release(
 ) -> tuple[PublishedRelease, DataFrame]:
     """Clean, normalise and publish ``feed`` as a new release below ``root``.
 
-    The cleaned feed is persisted once and reused by every table. Each
+    The cleaned feed is written once and read by every table. Each
     dimension is written and read back before the facts join against it,
     so ids are fixed once. Lines rejected while reading the feed, if given,
     are kept beside the tables (``_quarantine``) and counted in the report's
@@ -227,24 +228,52 @@ def build_release(
     # lost executor costs a re-read, not a re-clean of the feed.
     clean_feed(feed).write.mode("errorifexists").parquet(f"{attempt}/{CLEANED}")
     cleaned = spark.read.parquet(f"{attempt}/{CLEANED}")
-    total_records = cleaned.count()
-    cats = write_table(nm.categories(cleaned), f"{attempt}/categories", LAYOUT["categories"], 1)
-    groups = write_table(
-        nm.nutrient_categories(cleaned), f"{attempt}/nutrient_categories", LAYOUT["nutrient_categories"], 1
-    )
-    foods = write_table(nm.foods(cleaned, cats), f"{attempt}/foods", LAYOUT["foods"])
-    nutrients = write_table(nm.nutrients(cleaned, groups), f"{attempt}/nutrients", LAYOUT["nutrients"], 1)
-    facts = write_table(
-        nm.food_nutrients(cleaned, foods, nutrients),
-        f"{attempt}/food_nutrients",
-        LAYOUT["food_nutrients"],
-        partition_by=PARTITIONED["food_nutrients"],
-    )
-    losses = {r["reason"]: r["row_count"] for r in loss_audit(cleaned).collect()}
-    fposts = nposts = None
-    if with_search:
-        fposts = write_table(food_postings(foods), f"{attempt}/food_postings", LAYOUT["food_postings"])
-        nposts = write_table(nutrient_postings(nutrients), f"{attempt}/nutrient_postings", LAYOUT["nutrient_postings"], 1)
+    # Independent tables are written by concurrent jobs; each step waits only
+    # for the tables it joins against. Small jobs then share the cores
+    # instead of leaving most of them idle one after another.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        f_total = pool.submit(cleaned.count)
+        f_losses = pool.submit(lambda: {r["reason"]: r["row_count"] for r in loss_audit(cleaned).collect()})
+        f_cats = pool.submit(
+            write_table, nm.categories(cleaned), f"{attempt}/categories", LAYOUT["categories"], 1
+        )
+        f_groups = pool.submit(
+            write_table,
+            nm.nutrient_categories(cleaned),
+            f"{attempt}/nutrient_categories",
+            LAYOUT["nutrient_categories"],
+            1,
+        )
+        cats, groups = f_cats.result(), f_groups.result()
+        f_foods = pool.submit(write_table, nm.foods(cleaned, cats), f"{attempt}/foods", LAYOUT["foods"])
+        f_nutrients = pool.submit(
+            write_table, nm.nutrients(cleaned, groups), f"{attempt}/nutrients", LAYOUT["nutrients"], 1
+        )
+        foods, nutrients = f_foods.result(), f_nutrients.result()
+        f_facts = pool.submit(
+            write_table,
+            nm.food_nutrients(cleaned, foods, nutrients),
+            f"{attempt}/food_nutrients",
+            LAYOUT["food_nutrients"],
+            None,
+            PARTITIONED["food_nutrients"],
+        )
+        fposts = nposts = None
+        if with_search:
+            f_fposts = pool.submit(
+                write_table, food_postings(foods), f"{attempt}/food_postings", LAYOUT["food_postings"]
+            )
+            f_nposts = pool.submit(
+                write_table,
+                nutrient_postings(nutrients),
+                f"{attempt}/nutrient_postings",
+                LAYOUT["nutrient_postings"],
+                1,
+            )
+            fposts, nposts = f_fposts.result(), f_nposts.result()
+        facts = f_facts.result()
+        total_records = f_total.result()
+        losses = f_losses.result()
     release = Release(cats, groups, foods, nutrients, facts)
     counts = {name: df.count() for name, df in release.tables().items()}
     pms = nutrients.where(F.col("name").startswith(RATIO_PREFIX)).count()

@@ -13,12 +13,23 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
+# Reference SQL sits beside the code of its job: operators and plans.
+_FOLDERS = [_HERE, _HERE.parent / "plans"]
 _USES = "-- uses: release_tables"
 
 
+def _locate(name: str) -> Path:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise FileNotFoundError(f"no reference SQL for {name}")
+
+
 def reference_sql(name: str, folder: Path | None = None) -> str:
     """The reference query for job ``name``."""
-    text = ((folder or _HERE) / f"{name}.sql").read_text(encoding="utf-8")
+    path = (folder / f"{name}.sql") if folder else _locate(name)
+    text = path.read_text(encoding="utf-8")
     if text.startswith(_USES):
         prefix = (_HERE / "release_tables.sql").read_text(encoding="utf-8").rstrip()
         body = text[len(_USES):].lstrip("\n")
@@ -28,4 +39,5 @@ def reference_sql(name: str, folder: Path | None = None) -> str:
 
 def available(folder: Path | None = None) -> list[str]:
     """Names of the jobs that have reference SQL in ``folder``."""
-    return sorted(p.stem for p in (folder or _HERE).glob("*.sql") if p.stem != "release_tables")
+    folders = [folder] if folder else _FOLDERS
+    return sorted(p.stem for f in folders for p in f.glob("*.sql") if p.stem != "release_tables")

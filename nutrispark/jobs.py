@@ -13,7 +13,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nutrispark.operators import analytics as an
 from nutrispark.operators import clean as cl
@@ -408,5 +407,3 @@ def sql_over_release(spark: SparkSession, data_dir: str, text: str | None = None
     """A user's SQL over the published tables; by default a ten-food preview."""
     return run_sql(spark, release(spark, data_dir), text)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "os", "hashlib"}]

@@ -25,7 +25,6 @@ FEED_FIELDS = [
 
 RAW_COLUMNS = [raw for _, raw, _ in FEED_FIELDS]
 JSON_KEYS = [key for key, _, _ in FEED_FIELDS]
-RAW_TO_CLEAN = {raw: clean for _, raw, clean in FEED_FIELDS}
 
 # Every raw feed column is text; numbers are parsed during cleaning.
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
@@ -73,7 +72,6 @@ VITAMIN_C = "維生素C"
 # Published tables, in release order.
 TABLE_NAMES = ["categories", "nutrient_categories", "foods", "nutrients", "food_nutrients"]
 
-CATEGORIES_SCHEMA = "id bigint, name string"
 FOODS_COLUMNS = [
     "id", "code", "name_zh", "name_en", "category_id", "alias", "description",
     "waste_rate", "serving_size",

@@ -9,19 +9,18 @@ the unzipping; all parsing stays on the JVM.
 
 from __future__ import annotations
 
-import sys
-
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrispark.sources.json_feed import JsonIngest, parse_lines
-from pyspark import cloudpickle
 
 # The Python functions below run on executors; shipping them by value means
 # executors need no installed copy of this package.

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
-# Reference SQL sits beside the code of its job: operators and plans.
-_FOLDERS = [_HERE, _HERE.parent / "plans"]
+# Reference SQL sits beside the code of its job: operators, plans and sources.
+_FOLDERS = [_HERE, _HERE.parent / "plans", _HERE.parent / "sources"]
 _USES = "-- uses: release_tables"
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from nutrispark.operators.analytics import DIARY_NUTRIENTS, daily_totals
+from nutrispark.operators.analytics import DIARY_NUTRIENTS, current_entries, daily_totals
 from nutrispark.operators.normalize import Release
 from nutrispark.plans.diary import ENTRY_COLUMNS, DiaryTable
 
@@ -54,8 +54,18 @@ class DailyIntakeState:
             .select("user_id", F.to_date("eaten_at").alias("day"))
             .distinct()
         )
+        # Only entries with some version on a touched (person, day) can change
+        # those days' totals; their latest versions are found without
+        # aggregating the rest of the diary.
+        history = self.entries.history()
+        involved = (
+            history.withColumn("day", F.to_date("eaten_at"))
+            .join(keys, ["user_id", "day"], "left_semi")
+            .select("entry_id")
+            .distinct()
+        )
         current = (
-            self.entries.current()
+            current_entries(history.join(involved, "entry_id", "left_semi"))
             .withColumn("day", F.to_date("eaten_at"))
             .join(keys, ["user_id", "day"], "left_semi")
             .drop("day")

@@ -1,0 +1,30 @@
+"""The layout audit passes on a published release and fails on unclustered files."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from nutrispark.operators.quality import check_lookup_layout
+from nutrispark.plans import release as rp
+
+from .feed_rows import base_fixture
+
+
+def test_layout_of_a_release(spark):
+    root = tempfile.mkdtemp(prefix="layout-")
+    published, _ = rp.build_release(spark, base_fixture(spark), root, "fixture")
+    rows = {r.table_name: r for r in check_lookup_layout(spark, published.path, rp.LAYOUT).collect()}
+    assert set(rows) == set(rp.LAYOUT)
+    assert all(r.passed for r in rows.values())
+
+
+def test_overlapping_files_fail(spark):
+    folder = tempfile.mkdtemp(prefix="layout-bad-")
+    # two files whose code ranges overlap: A..C and B..D
+    spark.createDataFrame([("A",), ("C",)], "code string").coalesce(1).write.parquet(f"{folder}/foods")
+    spark.createDataFrame([("B",), ("D",)], "code string").coalesce(1).write.mode("append").parquet(f"{folder}/foods")
+    row = check_lookup_layout(spark, folder, {"foods": ["code"]}).first()
+    assert row.files == 2 and row.overlapping == 1 and not row.passed
+    assert spark.read.parquet(f"{folder}/foods").where(F.col("code") == "B").count() == 1

@@ -1,9 +1,9 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Documents are first placed best-fit, longest first. A local search then takes
-the emptiest sequences and moves their documents out: into free space, or by
-exchanging one or two of them for a shorter one elsewhere. Every step increases
-the sum of squared fills, until sequences are empty.
+Documents are first placed best-fit, longest first. A local search then exchanges
+one document for one, or two for one, between sequences with free space, so that
+fuller ones fill up and emptier ones drain, and moves the last documents out.
+Every step increases the sum of squared fills, until sequences are empty.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from nutrispark.llm.tokens import text_encoder
 # Pieces packed together by one task.
 GROUP_PIECES = 40_000
 
-# The search ends after so many sequences in a row that it could not empty.
-PATIENCE = 30
-
 
 def token_pieces(
     docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text"
@@ -83,65 +80,74 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _step(lengths: np.ndarray, bins: np.ndarray, free: np.ndarray, giver: int, own: np.ndarray) -> bool:
-    """One improving move or exchange out of bin ``giver``, which holds pieces ``own``."""
-    sizes = lengths[own]
-    order = np.argsort(-sizes)
-    for k in order:  # move
-        room = np.where(free >= sizes[k], free, np.iinfo(np.int64).max)
-        room[giver] = np.iinfo(np.int64).max
-        target = int(room.argmin())
-        if free[target] >= sizes[k] and target != giver:
-            free[target] -= sizes[k]
-            free[giver] += sizes[k]
-            bins[own[k]] = target
-            return True
-    given = [(k,) for k in order] + [(j, k) for i, j in enumerate(order) for k in order[i + 1 :]]
-    reach = lengths + free[bins]
-    elsewhere = bins != giver
+def _groups(pieces: np.ndarray) -> list[list[int]]:
+    """Every one and every two of some pieces."""
+    found = pieces.tolist()
+    return [[p] for p in found] + [[p, q] for i, p in enumerate(found) for q in found[i + 1 :]]
+
+
+def _fill(lengths: np.ndarray, bins: np.ndarray, free: np.ndarray, taker: int) -> bool:
+    """Fill up bin ``taker`` by one exchange with an emptier bin.
+
+    One or two of its pieces go for a single longer one, chosen to leave the least
+    space. The taker was the fuller bin, so the sum of squared fills grows.
+    """
     best, chosen = 0, None
-    for group in given:  # exchange one or two for a shorter one
-        size = sizes[list(group)].sum()
-        fits = np.flatnonzero(elsewhere & (lengths < size) & (reach >= size))
+    emptier = free[bins] > free[taker]
+    for group in _groups(np.flatnonzero(bins == taker)):
+        size = lengths[group].sum()
+        fits = np.flatnonzero(emptier & (lengths > size + best) & (lengths <= size + free[taker]))
         if len(fits):
-            back = fits[lengths[fits].argmin()]
-            if size - lengths[back] > best:
-                best, chosen = size - lengths[back], (group, back)
+            piece = fits[lengths[fits].argmax()]
+            best, chosen = lengths[piece] - size, (group, piece)
     if chosen is None:
         return False
-    group, back = chosen
-    target = bins[back]
-    free[target] -= best
-    free[giver] += best
-    bins[own[list(group)]] = target
-    bins[back] = giver
+    group, piece = chosen
+    other = bins[piece]
+    bins[group], bins[piece] = other, taker
+    free[taker] -= best
+    free[other] += best
+    return True
+
+
+def _move_out(lengths: np.ndarray, bins: np.ndarray, free: np.ndarray, giver: int) -> bool:
+    """Empty bin ``giver`` into the free space of others, or leave it as it is."""
+    space, places = free.copy(), []
+    space[giver] = -1
+    own = np.flatnonzero(bins == giver)
+    for piece in own[np.argsort(-lengths[own])]:
+        room = np.flatnonzero(space >= lengths[piece])
+        if not len(room):
+            return False
+        target = room[space[room].argmin()]
+        space[target] -= lengths[piece]
+        places.append((piece, target))
+    for piece, target in places:
+        bins[piece] = target
+    free[:] = space
     return True
 
 
 def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
-    """Improve a packing by local search until no more bins can be emptied."""
+    """Improve a packing by local search until no more bins can be emptied.
+
+    Exchanges gather the free space of all bins in a few, whose pieces then move
+    out. The search ends when a round over all bins has emptied none, or when
+    less than one bin's space is free, which no packing can improve.
+    """
     bins = bins.copy()
     free = capacity - np.bincount(bins, lengths).astype(np.int64)
-    # Full bins take no part.
-    active = np.flatnonzero(free[bins] > 0)
-    inner = bins[active]
-    numbers, inner = np.unique(inner, return_inverse=True)
-    sizes, space = lengths[active], free[numbers]
-    failed, stuck = 0, np.zeros(len(numbers), bool)
-    while failed < PATIENCE and space[space < capacity].sum() >= capacity and not stuck.all():
-        giver = int(np.where(stuck | (space == capacity), -1, space).argmax())
-        if stuck[giver] or space[giver] == capacity:
-            break
-        while space[giver] < capacity and _step(sizes, inner, space, giver, np.flatnonzero(inner == giver)):
-            pass
-        emptied = space[giver] == capacity
-        # An emptied bin stays closed: nothing may move back into it.
-        if emptied:
-            space[giver] = -1
-        else:
-            stuck[giver] = True
-        failed = 0 if emptied else failed + 1
-    bins[active] = numbers[inner]
+    emptied = True
+    while emptied and free[free > 0].sum() >= capacity:
+        for taker in np.argsort(free, kind="stable"):
+            while free[taker] > 0 and _fill(lengths, bins, free, taker):
+                pass
+        emptied = False
+        # An emptied bin has -1 free: nothing may move back into it.
+        for giver in np.argsort(-free, kind="stable"):
+            if free[giver] <= 0 or not _move_out(lengths, bins, free, giver):
+                break
+            emptied = True
     return bins
 
 

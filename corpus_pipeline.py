@@ -19,6 +19,9 @@ from nutrispark.llm.storage import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# Python workers still hold memory of earlier stages, so tokenising gets less.
+WORDS_KEPT = 200_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in missing languages.
@@ -64,7 +67,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of all documents in training sequences."""
-    return jobs.pack_documents(docs)
+    return jobs.pack_documents(docs, WORDS_KEPT)
 
 
 STAGES = [

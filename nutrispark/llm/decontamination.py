@@ -42,7 +42,7 @@ EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 NUMERIC, UNIT, CAPITAL, ENDS_SENTENCE, EMPTY, KINDS = 1, 2, 4, 8, 16, 31
 SLOT_NUMBER, SLOT_UNIT, SLOT_NAME = 32, 64, 96
 
-MAX_WORDS_KEPT = 2_000_000
+MAX_WORDS_KEPT = 300_000
 
 
 class WordCodes(dict):

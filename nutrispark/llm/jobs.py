@@ -20,6 +20,7 @@ from nutrispark.llm.personal_data import find_personal_data
 from nutrispark.llm.quality_rules import judge_quality
 from nutrispark.llm.simhash_dedup import near_duplicates
 from nutrispark.llm.storage import materialize, new_folder
+from nutrispark.llm.tokens import WORDS_KEPT
 from nutrispark.llm.token_files import read_token_files, write_token_files
 from nutrispark.llm.url_filter import judge_urls, page_links
 from nutrispark.llm.web_archive import read_packages, write_packages
@@ -114,9 +115,11 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, words_kept: int = WORDS_KEPT) -> DataFrame:
     """Place the tokens of all documents in sequences of ``SEQUENCE_TOKENS``."""
-    pieces = token_pieces(docs, _tokenizer("word_bpe_49k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
+    pieces = token_pieces(
+        docs, _tokenizer("word_bpe_49k.json"), end_id=0, capacity=SEQUENCE_TOKENS, words_kept=words_kept
+    )
     summed = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token_pieces")
     return pack_pieces(summed, SEQUENCE_TOKENS)
 

@@ -17,27 +17,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutrispark.llm.tokens import text_encoder
+from nutrispark.llm.tokens import WORDS_KEPT, text_encoder
+
+# Documents whose ids are handed to Spark at a time.
+BATCH_DOCS = 1000
 
 # Pieces packed together by one task.
 GROUP_PIECES = 40_000
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words_kept: int = WORDS_KEPT,
 ) -> DataFrame:
     """Ids of each text and ``end_id``, cut every ``capacity`` ids.
 
     Returns the id column, ``piece`` from 0, ``start`` (ids of the document before
     the piece), ``length`` and ``ids`` (little-endian unsigned 32-bit integers).
-    Null texts are empty and give one piece with the end id.
+    Null texts are empty and give one piece with the end id. Each Python worker
+    remembers the ids of ``words_kept`` words; fewer take less memory and more time.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, words_kept)
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
-        for frame in frames:
+        for frame in (f.iloc[i : i + BATCH_DOCS] for f in frames for i in range(0, len(f), BATCH_DOCS)):
             doc, piece, ids = [], [], []
             for i, text in zip(frame["id"], frame["text"]):
                 encoded = encoder.encode(text) + end

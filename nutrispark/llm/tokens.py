@@ -1,54 +1,77 @@
-"""Exact tokenisation that encodes each distinct word once."""
+"""Exact tokenisation that encodes frequent words once."""
 
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Texts are cut before white space and between a letter and closing punctuation.
 # No token of the supported splitting rules crosses such a cut.
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
-_WORDS = re.compile(rf"[ \t\n\r]*(?:[{_LETTER}]+(?=[.,!?;:)]|[ \t\n\r]|$)|[^ \t\n\r]+|$)")
+_WORD = rf"[{_LETTER}]+(?=[.,!?;:)]|[ \t\n\r]|$)|[^ \t\n\r]+"
+_WORDS = re.compile(_WORD)
+_SPACED_WORDS = re.compile(rf"[ \t\n\r]*(?:{_WORD}|$)")
 _OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 
-MAX_WORDS_KEPT = 1_000_000
+# Words that are remembered by each Python worker.
+WORDS_KEPT = 600_000
 
 
-class TextEncoder(dict):
-    """Encodes texts with a tokenizer file, remembering the ids of each word.
+class TextEncoder:
+    """Encodes texts with a tokenizer file, remembering the ids of recent words.
 
     For tokenizers that split texts into words before anything else, so that a
     word's ids do not depend on its neighbours. Texts with unusual white space
     are encoded in one piece.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, words_kept: int = WORDS_KEPT):
         self.tokenizer = Tokenizer.from_file(path)
         # Names of special tokens inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
+        self.words_kept = words_kept
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        one, spaced, upper = self._encode(["ab é", "ab\n  é ", "AB É"])
+        self.words = _WORDS if one == spaced else _SPACED_WORDS
+        self.folds_case = one == upper
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_WORDS_KEPT:
-            self.clear()
-        ids = self[word] = self._encode(word)
-        return ids
+    def _learn(self, words: set[str]) -> None:
+        """Make words known, from the older ones if they are there."""
+        new = []
+        for word in words:
+            ids = self.older.get(word)
+            if ids is None:
+                new.append(word)
+            else:
+                self.known[word] = ids
+        self.known.update(zip(new, self._encode(new)))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        if _OTHER_SPACE.search(text):
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, _WORDS.findall(text)))
+        if len(self.known) > self.words_kept // 2:
+            # Words not seen again before the next change are forgotten.
+            self.older, self.known = self.known, {}
+        # The lower case of a capital sigma depends on what follows it.
+        words = self.words.findall(text.lower() if self.folds_case and "Σ" not in text else text)
+        unknown = set(words).difference(self.known)
+        if unknown:
+            # A word with unusual white space never becomes known.
+            if _OTHER_SPACE.search("".join(unknown)):
+                return self._encode([text])[0]
+            self._learn(unknown)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, words_kept: int = WORDS_KEPT) -> TextEncoder:
     """One encoder per file and Python worker, kept for later tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, words_kept)

@@ -21,7 +21,7 @@ UNICODE_SPACES = (
 # A plain decimal number: optional sign, digits with an optional decimal
 # point (at least one digit), optional exponent. NaN, infinity, hex, type
 # suffixes such as "7d", inner spaces and thousands separators are rejected.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -85,7 +85,10 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     """
     x = _col(c)
     scale = float(10**digits)
-    mag = F.floor(F.abs(x) * scale + F.lit(0.5)) / F.lit(scale)
+    # From 2**52 on a double has no fraction left to round, and a long may overflow.
+    mag = F.when(F.abs(x) * scale >= F.lit(2.0**52), F.abs(x)).otherwise(
+        F.floor(F.abs(x) * scale + F.lit(0.5)) / F.lit(scale)
+    )
     return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
         F.signum(x) * mag
     )

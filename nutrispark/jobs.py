@@ -10,10 +10,15 @@ session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+import inspect
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nutrispark import schema
+from nutrispark.functions import text
 from nutrispark.operators import analytics as an
 from nutrispark.operators import clean as cl
 from nutrispark.operators import normalize as nm
@@ -28,9 +33,6 @@ from nutrispark.sources.json_feed import feed_from_records, parse_lines
 
 FEED_TABLE = "food_records"
 
-# Version of the release layout; a change of layout publishes into new folders.
-RELEASE_FORMAT = "6"
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of the folder."""
@@ -43,9 +45,17 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_root(spark: SparkSession, data_dir: str, source: str = FEED_TABLE) -> str:
-    """Where releases of this folder's feed are published."""
+    """Where releases of this folder's feed are published.
+
+    The place depends on the feed's files (path, length and time of change) and
+    on the code that builds a release, so a release is never read for another
+    feed or after a change of its rules.
+    """
     location = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
-    key = hashlib.sha1(f"{location}/{source}/format-{RELEASE_FORMAT}".encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{location}/{source}.parquet")
+    state = sorted(map(str, files.select("path", "length", "modificationTime").collect()))
+    code = [inspect.getsource(module) for module in (cl, nm, se, rp, text, schema)]
+    key = hashlib.sha1(repr((location, source, state, code)).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/nutrispark/releases/{source}-{key}"
 
 
@@ -146,9 +156,10 @@ def fact_food_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the five tables, from the published release's manifest."""
-    published(spark, data_dir)
-    return rp.release_counts(spark, release_root(spark, data_dir))
+    """Row counts of the five published tables, counted from the tables themselves."""
+    tables = release(spark, data_dir).tables()
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, df in tables.items()]
+    return reduce(DataFrame.union, counts)
 
 
 # --------------------------------------------------------------------------

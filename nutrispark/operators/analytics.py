@@ -610,7 +610,9 @@ def _first_codes(cands: DataFrame, keys: list[str], keep: int) -> DataFrame:
 def _band(col: Column, width: float) -> Column:
     # Slightly wider than the tolerance so float rounding in the division can
     # never push two values within tolerance more than one band apart.
-    return F.floor(col / F.lit(width * (1.0 + 1e-9))).cast("bigint")
+    # Huge values share the outermost bands; the exact tolerance test follows.
+    band = col / F.lit(width * (1.0 + 1e-9))
+    return F.floor(F.greatest(F.lit(-1e15), F.least(F.lit(1e15), band))).cast("bigint")
 
 
 def similar_foods(

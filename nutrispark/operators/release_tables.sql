@@ -28,7 +28,7 @@ trimmed AS (
 marks AS (
     SELECT *,
         replace(replace(waste_rate, '%', ''), chr(12288), '') AS waste_text,
-        replace(replace(serving_size, chr(20811), ''), chr(12288), '') AS serving_text
+        replace(replace(serving_size, '克', ''), chr(12288), '') AS serving_text
     FROM trimmed
 ),
 clean AS (

@@ -40,9 +40,9 @@ CLEAN_ORDER = [
 BLANK_TO_NULL_COLUMNS = ("name_en", "alias", "description", "unit")
 
 # Marks stripped before reading unit numbers: the percent sign, the gram mark
-# 克 (U+514B) and the full-width space U+3000.
+# 克 and the full-width space U+3000.
 WASTE_RATE_MARKS = "%\u3000"
-SERVING_SIZE_MARKS = "\u514b\u3000"
+SERVING_SIZE_MARKS = "克\u3000"
 
 # The eight food attributes that make up one food row.
 FOOD_ATTRIBUTES = [

@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -45,6 +46,7 @@ def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             rows: list[list] = []
+            errors: list[list] = []
             try:
                 with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
                     members = [m for m in archive.namelist() if m.lower().endswith(JSON_SUFFIXES)]
@@ -52,17 +54,21 @@ def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         yield pd.DataFrame([[path, None, None, None, "archive holds no JSON member"]], columns=cols)
                         continue
                     for member in members:
-                        text = archive.read(member).decode("utf-8")
+                        try:
+                            text = archive.read(member).decode("utf-8")
+                        except (zipfile.BadZipFile, zlib.error, UnicodeDecodeError) as err:
+                            # One bad member costs no line of the others.
+                            errors.append([path, member, None, None, f"unreadable member: {err}"])
+                            continue
                         for no, line in enumerate(text.split("\n"), start=1):
                             rows.append([path, member, no, line.rstrip("\r"), None])
                             if len(rows) >= _CHUNK:
                                 yield pd.DataFrame(rows, columns=cols)
                                 rows = []
-            except (zipfile.BadZipFile, UnicodeDecodeError) as err:
-                yield pd.DataFrame([[path, None, None, None, f"unreadable archive: {err}"]], columns=cols)
-                continue
-            if rows:
-                yield pd.DataFrame(rows, columns=cols)
+            except zipfile.BadZipFile as err:
+                errors.append([path, None, None, None, f"unreadable archive: {err}"])
+            if rows or errors:
+                yield pd.DataFrame(rows + errors, columns=cols)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:

@@ -16,29 +16,29 @@ from .feed_rows import base_fixture, feed, row
 
 def test_base_fixture(spark):
     rel = normalize(clean_feed(base_fixture(spark)))
-    assert [tuple(r) for r in rel.categories.orderBy("id").collect()] == [(1, "油脂類"), (2, "穀物類"), (3, "肉類")]
-    assert [r.name for r in rel.nutrient_categories.orderBy("id").collect()] == ["一般成分", "熱量", "脂肪酸"]
+    assert [tuple(r) for r in rel.categories.orderBy("id").collect()] == [(1, "蔬菜類"), (2, "豆類"), (3, "魚貝類")]
+    assert [r.name for r in rel.nutrient_categories.orderBy("id").collect()] == ["一般成分", "熱量", "礦物質", "脂肪酸"]
     names = [r.name for r in rel.nutrients.orderBy("id").collect()]
-    assert names == ["粗脂肪", "粗蛋白", "熱量", RATIO_PARTS[1], RATIO_PARTS[0], RATIO_PARTS[2]]
+    assert names == ["粗蛋白", "膳食纖維", "熱量", "鈉", RATIO_PARTS[1], RATIO_PARTS[0], RATIO_PARTS[2]]
     assert rel.foods.count() == 3
-    assert rel.food_nutrients.count() == 8
+    assert rel.food_nutrients.count() == 9
     top = [tuple(r) for r in an.top_foods_by_nutrient(rel).collect()]
-    assert top == [("雞胸肉", 31.0), ("白飯", 2.5)]
+    assert top == [("煙燻鮭魚", 23.8), ("板豆腐", 8.7)]
     assert an.foods_by_nutrient_thresholds(rel).count() == 0
 
 
+# Three parts are taken, further ones ignored; with fewer there is no ratio.
 RATIOS = [
-    ("1.52/1.89/1.00", [1.52, 1.89, 1.0]),
-    ("1.52/1.89/1.00/9.9", [1.52, 1.89, 1.0]),
-    ("1.52 / 1.89 / 1.00", [1.52, 1.89, 1.0]),
-    ("  1.52 / 1.89 / 1.00  ", [1.52, 1.89, 1.0]),
-    ("1.52/1.89", None),
-    ("", None),
+    ("0.8/2.25/1", [0.8, 2.25, 1.0]),
+    ("4e-1/ 7 /\u30003.5\u3000", [0.4, 7.0, 3.5]),
+    ("3/2/1/0/-1", [3.0, 2.0, 1.0]),
+    ("5//n.d.", [5.0, None, None]),
+    ("-2/NaN/6\n", [-2.0, None, None]),
+    (" / / ", [None, None, None]),
+    ("7/8", None),
+    ("12.5", None),
+    ("\u3000", None),
     (None, None),
-    ("a/b/c", [None, None, None]),
-    ("///", [None, None, None]),
-    ("0/0/0", [0.0, 0.0, 0.0]),
-    ("-1.52/1.89/1.00", [-1.52, 1.89, 1.0]),
 ]
 
 
@@ -59,8 +59,8 @@ def test_ratio_split(spark, raw, expected):
 
 def test_fan_out_on_code_and_name(spark):
     df = feed(spark, [
-        row(content_description="白米"),
-        row(content_description="白米(複驗)"),
+        row(content_description="整粒"),
+        row(content_description="整粒(複驗)"),
         row(analysis_item="維生素A總量", content_unit="I.U."),
         row(analysis_item="維生素A總量", content_unit="ug RE"),
     ])

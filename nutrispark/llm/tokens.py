@@ -17,7 +17,7 @@ _SPACED_WORDS = re.compile(rf"[ \t\n\r]*(?:{_WORD}|$)")
 _OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 
 # Words that are remembered by each Python worker.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 2_000_000
 
 
 class TextEncoder:

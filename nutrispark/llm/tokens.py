@@ -61,13 +61,19 @@ class TextEncoder:
             # Words not seen again before the next change are forgotten.
             self.older, self.known = self.known, {}
         # The lower case of a capital sigma depends on what follows it.
-        words = self.words.findall(text.lower() if self.folds_case and "Σ" not in text else text)
+        text = text.lower() if self.folds_case and "Σ" not in text else text
+        # Where white space leaves no ids, words between spaces are looked up whole.
+        words = text.split(" ") if self.words is _WORDS else self.words.findall(text)
         unknown = set(words).difference(self.known)
         if unknown:
             # A word with unusual white space never becomes known.
             if _OTHER_SPACE.search("".join(unknown)):
                 return self._encode([text])[0]
-            self._learn(unknown)
+            parts = {word: self.words.findall(word) for word in unknown} if self.words is _WORDS else {}
+            self._learn(unknown.difference(parts).union(*parts.values()).difference(self.known))
+            for word, inside in parts.items():
+                if word not in self.known:
+                    self.known[word] = b"".join(map(self.known.__getitem__, inside))
         return b"".join(map(self.known.__getitem__, words))
 
 

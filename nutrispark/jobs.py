@@ -23,6 +23,7 @@ from nutrispark.operators import analytics as an
 from nutrispark.operators import clean as cl
 from nutrispark.operators import normalize as nm
 from nutrispark.operators import quality as qa
+from nutrispark.operators import reports
 from nutrispark.operators import search as se
 from nutrispark.plans import release as rp
 from nutrispark.plans.diary import DiaryTable
@@ -118,11 +119,6 @@ def feed_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Normalisation (computed from the feed, not read from a release)
 
 
-def _normalized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, nm.Release]:
-    cleaned = cl.clean_feed(feed(spark, data_dir))
-    return cleaned, nm.normalize(cleaned)
-
-
 def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return nm.categories(cl.clean_feed(feed(spark, data_dir)))
 
@@ -142,17 +138,17 @@ def dim_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_scalar_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned, rel = _normalized(spark, data_dir)
-    return nm.fact_scalar_values(cleaned, rel.foods, rel.nutrients)
+    cleaned = cl.clean_feed(feed(spark, data_dir))
+    return nm.fact_scalar_values(cleaned, dim_foods(spark, data_dir), dim_nutrients(spark, data_dir))
 
 
 def fact_ratio_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned, rel = _normalized(spark, data_dir)
-    return nm.fact_ratio_split(cleaned, rel.foods, rel.nutrients)
+    cleaned = cl.clean_feed(feed(spark, data_dir))
+    return nm.fact_ratio_split(cleaned, dim_foods(spark, data_dir), dim_nutrients(spark, data_dir))
 
 
 def fact_food_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _normalized(spark, data_dir)[1].food_nutrients
+    return nm.normalize(cl.clean_feed(feed(spark, data_dir))).food_nutrients
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,6 +308,24 @@ def healthier_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.healthier_alternatives(release(spark, data_dir), table(spark, data_dir, "food_requests"))
 
 
+def nutrient_density_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.nutrient_density_ranking(release(spark, data_dir))
+
+
+def recipe_per_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, servings = (table(spark, data_dir, name) for name in ("recipe_lines", "recipe_servings"))
+    return reports.recipe_per_serving(release(spark, data_dir), lines, servings)
+
+
+def intake_vs_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = (table(spark, data_dir, name) for name in ("intake_log", "diary_users", "daily_reference"))
+    return reports.intake_vs_reference(release(spark, data_dir), *inputs)
+
+
+def pooled_nutrient_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.pooled_nutrient_values(release(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # Quality
 

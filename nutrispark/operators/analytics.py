@@ -30,12 +30,18 @@ from nutrispark.schema import (
 # Building blocks
 
 
-def nutrient_ids(rel: Release, names: list[str]) -> DataFrame:
-    """Nutrients with one of ``names``: ``nutrient_id, name, unit`` (small, broadcast)."""
-    chosen = rel.nutrients.where(F.col("name").isin(*names)).select(
-        F.col("id").alias("nutrient_id"), "name", "unit"
-    )
-    return broadcast_if_small(chosen)
+def nutrient_ids(rel: Release, names: list[str] | DataFrame) -> DataFrame:
+    """Nutrients with one of ``names`` (a list, or a table's column ``name``): ``nutrient_id, name, unit``."""
+    if isinstance(names, DataFrame):
+        chosen = rel.nutrients.join(names, "name", "left_semi")
+    else:
+        chosen = rel.nutrients.where(F.col("name").isin(*names))
+    return broadcast_if_small(chosen.select(F.col("id").alias("nutrient_id"), "name", "unit"))
+
+
+def facts_of(rel: Release, foods: DataFrame) -> Release:
+    """The release with only the facts of some foods (``food_id``)."""
+    return rel._replace(food_nutrients=rel.food_nutrients.join(foods.select("food_id"), "food_id", "left_semi"))
 
 
 def named_facts(rel: Release, names: list[str]) -> DataFrame:
@@ -221,7 +227,8 @@ def top_foods_per_category(rel: Release, nutrient: str = PROTEIN, k: int = 3) ->
 # Recipes, meals, diaries
 
 
-def _recipe_totals(rel: Release, lines: DataFrame, names: list[str], edible: bool) -> DataFrame:
+def recipe_totals(rel: Release, lines: DataFrame, names: list[str], edible: bool = False) -> DataFrame:
+    """Per recipe and nutrient the unrounded total ``raw``, on edible portions if asked."""
     foods = rel.foods.select(F.col("id").alias("food_id"), F.col("name_zh").alias("ingredient"), "waste_rate")
     matched = lines.select("recipe_id", "ingredient", "grams").join(foods, "ingredient")
     grams = F.col("grams")
@@ -233,22 +240,25 @@ def _recipe_totals(rel: Release, lines: DataFrame, names: list[str], edible: boo
         .join(sums, "food_id")
         .groupBy("recipe_id", "name", "unit")
         .agg(F.sum(F.col("value_sum") * F.col("g") / F.lit(100.0)).alias("raw"))
-        .select("recipe_id", "name", round_half_away("raw", 1).alias("value"), "unit")
     )
 
 
+def _rounded(totals: DataFrame) -> DataFrame:
+    return totals.select("recipe_id", "name", round_half_away("raw", 1).alias("value"), "unit")
+
+
 def recipe_nutrition(rel: Release, lines: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Per recipe and nutrient: sum of value x grams / 100, one decimal.
 
     Ingredients match foods by exact name_zh; a name shared by two foods
     counts twice; unknown ingredients drop out.
     """
-    return _recipe_totals(rel, lines, names or [ENERGY, PROTEIN, FAT], edible=False)
+    return _rounded(recipe_totals(rel, lines, names or [ENERGY, PROTEIN, FAT]))
 
 
 def recipe_edible_portion(rel: Release, lines: DataFrame, names: list[str] | None = None) -> DataFrame:
     """As :func:`recipe_nutrition` on grams reduced by the food's waste rate."""
-    return _recipe_totals(rel, lines, names or [ENERGY, PROTEIN, FAT], edible=True)
+    return _rounded(recipe_totals(rel, lines, names or [ENERGY, PROTEIN, FAT], edible=True))
 
 
 def current_entries(log: DataFrame) -> DataFrame:
@@ -265,7 +275,7 @@ def current_entries(log: DataFrame) -> DataFrame:
 DIARY_NUTRIENTS = [ENERGY, PROTEIN, FAT, CARBOHYDRATE, SODIUM]
 
 
-def daily_totals(rel: Release, entries: DataFrame, names: list[str] | None = None) -> DataFrame:
+def daily_totals(rel: Release, entries: DataFrame, names: list[str] | DataFrame | None = None) -> DataFrame:
     """Per person, day of eating and nutrient: sum of value x grams / 100.
 
     ``entries`` are current diary entries. Codes match exactly; the day is
@@ -282,7 +292,7 @@ def daily_totals(rel: Release, entries: DataFrame, names: list[str] | None = Non
     )
 
 
-def daily_intake(rel: Release, log: DataFrame, names: list[str] | None = None) -> DataFrame:
+def daily_intake(rel: Release, log: DataFrame, names: list[str] | DataFrame | None = None) -> DataFrame:
     """Daily nutrient totals per person from the diary's current entries."""
     return daily_totals(rel, current_entries(log), names)
 
@@ -340,7 +350,7 @@ def verify_labels(rel: Release, declared: DataFrame, tolerance: float = 0.2) ->
     nut = rel.nutrients.select(F.col("id").alias("nutrient_id"), F.col("name").alias("nutrient"))
     nut = nut.join(labels.select("nutrient").distinct(), "nutrient", "left_semi")
     measured = (
-        rel.food_nutrients.where(F.col("value_per_100g").isNotNull())
+        facts_of(rel, foods).food_nutrients.where(F.col("value_per_100g").isNotNull())
         .join(broadcast_if_small(nut), "nutrient_id")
         .groupBy("food_id", "nutrient")
         .agg(F.sum("value_per_100g").alias("s"), F.count("value_per_100g").alias("n"))
@@ -404,7 +414,7 @@ def compare_foods(rel: Release, requests: DataFrame, columns: dict[str, str] | N
         F.col("id").alias("food_id"), "code"
     )
     per_code = (
-        food_nutrient_max(rel, list(columns.values()))
+        food_nutrient_max(facts_of(rel, foods), list(columns.values()))
         .join(foods, "food_id")
         .groupBy("code")
         .agg(*[F.max(F.when(F.col("name") == F.lit(n), F.col("value"))).alias(c) for c, n in columns.items()])
@@ -593,16 +603,17 @@ def _requested_anchors(rel: Release, requests: DataFrame, values: DataFrame) ->
     )
 
 
-def _first_codes(cands: DataFrame, keys: list[str], keep: int) -> DataFrame:
+def _first_codes(cands: DataFrame, keys: list[str], keep: int, order: list[str] | None = None) -> DataFrame:
     """Candidates restricted, per value of ``keys``, to the foods of the first ``keep`` codes.
 
-    For any anchor, its top k among candidates sharing the same key values
-    come from the first k+1 codes (ordered by smallest food id), since at
-    most one of those codes is the anchor's own. The row-number filter lets
+    For any anchor, its top k in ``order`` (by default, food id) among candidates
+    sharing the same key values come from the first k+1 codes (by their first
+    food in that order), since at most one of those codes is the anchor's own.
+    That also holds if only a first part of the order suits the anchor. The row-number filter lets
     Spark keep a local top per key before the shuffle.
     """
-    per_code = cands.groupBy(*keys, "code").agg(F.min("food_id").alias("first_id"))
-    w = Window.partitionBy(*keys).orderBy("first_id", "code")
+    per_code = cands.groupBy(*keys, "code").agg(F.min(F.struct(*(order or ["food_id"]))).alias("first"))
+    w = Window.partitionBy(*keys).orderBy("first", "code")
     kept = per_code.withColumn("r", F.row_number().over(w)).where(F.col("r") <= F.lit(keep))
     return cands.join(kept.select(*keys, "code"), [*keys, "code"], "left_semi")
 
@@ -636,8 +647,10 @@ def similar_foods(
     if same_category:
         cands = cands.where(F.col("category_id").isNotNull())
     cands = _first_codes(cands, keys, k + 1)
-    anchors = _requested_anchors(rel, requests, values).select(
-        "request_id", "anchor_id", F.col("code").alias("a_code"),
+    asked = _requested_anchors(rel, requests, values)
+    # A food that many requests name is matched once.
+    anchors = asked.dropDuplicates(["anchor_id"]).select(
+        "anchor_id", F.col("code").alias("a_code"),
         F.col("category_id").alias("a_cat"), F.col("value").alias("a_value"),
     )
     if tolerance > 0:
@@ -656,12 +669,13 @@ def similar_foods(
     pairs = (
         anchors.join(cands, on)
         .where((F.abs(diff) <= F.lit(tolerance)) & ~F.col("code").eqNullSafe(F.col("a_code")))
-        .select("request_id", "anchor_id", "food_id", diff.alias("diff"))
+        .select("anchor_id", "food_id", diff.alias("diff"))
     )
-    w = Window.partitionBy("request_id", "anchor_id").orderBy(F.abs("diff"), "food_id")
+    w = Window.partitionBy("anchor_id").orderBy(F.abs("diff"), "food_id")
     return (
         pairs.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= F.lit(k))
+        .join(asked.select("request_id", "anchor_id"), "anchor_id")
         .select("request_id", "anchor_id", F.col("rank").cast("int"), "food_id", "diff")
     )
 
@@ -674,9 +688,11 @@ def healthier_alternatives(
         F.col("protein").isNotNull() & F.col("fat").isNotNull()
     )
     foods = rel.foods.select(F.col("id").alias("food_id"), "code")
-    cands = _first_codes(values.join(foods, "food_id"), ["protein", "fat"], k + 1)
-    anchors = _requested_anchors(rel, requests, values).select(
-        "request_id", "anchor_id", F.col("code").alias("a_code"),
+    cands = _first_codes(values.join(foods, "food_id"), ["protein"], k + 1, ["fat", "food_id"])
+    asked = _requested_anchors(rel, requests, values)
+    # A food that many requests name is matched once.
+    anchors = asked.dropDuplicates(["anchor_id"]).select(
+        "anchor_id", F.col("code").alias("a_code"),
         F.col("protein").alias("a_protein"), F.col("fat").alias("a_fat"),
     )
     if tolerance > 0:
@@ -692,9 +708,10 @@ def healthier_alternatives(
         & (F.col("fat") < F.col("a_fat"))
         & ~F.col("code").eqNullSafe(F.col("a_code"))
     )
-    w = Window.partitionBy("request_id", "anchor_id").orderBy("fat", pdiff, "food_id")
+    w = Window.partitionBy("anchor_id").orderBy("fat", pdiff, "food_id")
     return (
         pairs.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= F.lit(k))
+        .join(asked.select("request_id", "anchor_id"), "anchor_id")
         .select("request_id", "anchor_id", F.col("rank").cast("int"), "food_id", "protein", "fat")
     )

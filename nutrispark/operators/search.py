@@ -146,16 +146,22 @@ def match_nutrients(terms: DataFrame, nutrients: DataFrame, postings: DataFrame)
     )
 
 
+def _postings_of(spark: SparkSession, term: str | None, postings: DataFrame) -> DataFrame:
+    """Postings of a term's own grams; the filter reaches the scan, which skips other grams."""
+    grams = term_frame(spark, term).select(char_ngrams(F.lower("term"), 3)).first()[0]
+    return postings.where(F.col("gram").isin(*(grams or [])))
+
+
 def search_foods(spark: SparkSession, term: str | None, foods: DataFrame, postings: DataFrame) -> DataFrame:
     """Foods whose name_zh, name_en or alias contains a term of 3+ characters."""
     t = term_frame(spark, term).where(F.char_length("term") >= 3)
-    hits = match_foods(t, foods, postings).select(F.col("food_id").alias("id"))
+    hits = match_foods(t, foods, _postings_of(spark, term, postings)).select(F.col("food_id").alias("id"))
     return foods.join(hits, "id", "left_semi").select("id", "code", "name_zh", "name_en", "alias")
 
 
 def search_nutrients(spark: SparkSession, term: str | None, nutrients: DataFrame, postings: DataFrame) -> DataFrame:
     """Nutrients whose name contains a term of 3+ characters."""
-    hits = match_nutrients(term_frame(spark, term), nutrients, postings).select(
+    hits = match_nutrients(term_frame(spark, term), nutrients, _postings_of(spark, term, postings)).select(
         F.col("nutrient_id").alias("id")
     )
     return nutrients.join(hits, "id", "left_semi").select("id", "name", "unit")
@@ -163,5 +169,6 @@ def search_nutrients(spark: SparkSession, term: str | None, nutrients: DataFrame
 
 def search_short_term(spark: SparkSession, term: str | None, foods: DataFrame, postings: DataFrame) -> DataFrame:
     """Foods matching a term of any length: short terms scan name_zh only."""
-    hits = match_foods(term_frame(spark, term), foods, postings).select(F.col("food_id").alias("id"))
-    return foods.join(hits, "id", "left_semi").select("id", "code", "name_zh")
+    if not term or len(term) >= 3:
+        return search_foods(spark, term, foods, postings).select("id", "code", "name_zh")
+    return foods.where(F.contains(F.lower("name_zh"), F.lower(F.lit(term)))).select("id", "code", "name_zh")

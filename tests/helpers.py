@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 INPUT_TABLES = [
     "food_records", "feed_lines", "recipe_lines", "intake_log", "meal_labels",
-    "declared_labels", "search_terms", "food_requests",
+    "declared_labels", "search_terms", "food_requests", "recipe_servings", "diary_users", "daily_reference",
 ]
 
 

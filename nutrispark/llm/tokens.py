@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -20,6 +21,22 @@ _OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 WORDS_KEPT = 2_000_000
 
 
+class _WordIds(dict[str, bytes]):
+    """Ids of words; a word that is asked for the first time is learned."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.learn(word)
+        return ids
+
+
+class _UnusualSpace(ValueError):
+    """A word holds white space that the cuts do not know."""
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file, remembering the ids of recent words.
 
@@ -33,25 +50,24 @@ class TextEncoder:
         # Names of special tokens inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.words_kept = words_kept
-        self.known: dict[str, bytes] = {}
+        self.known = _WordIds(self._learn)
         self.older: dict[str, bytes] = {}
-        one, spaced, upper = self._encode(["ab é", "ab\n  é ", "AB É"])
+        one, spaced, upper = map(self._encode, ["ab é", "ab\n  é ", "AB É"])
         self.words = _WORDS if one == spaced else _SPACED_WORDS
         self.folds_case = one == upper
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Make words known, from the older ones if they are there."""
-        new = []
-        for word in words:
-            ids = self.older.get(word)
-            if ids is None:
-                new.append(word)
-            else:
-                self.known[word] = ids
-        self.known.update(zip(new, self._encode(new)))
+    def _learn(self, word: str) -> bytes:
+        """Ids of a word that is not known: remembered from before, or encoded."""
+        ids = self.older.get(word)
+        if ids is not None:
+            return ids
+        if _OTHER_SPACE.search(word):
+            raise _UnusualSpace
+        parts = self.words.findall(word) if self.words is _WORDS else [word]
+        return self._encode(word) if parts == [word] else b"".join(map(self.known.__getitem__, parts))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; none for null."""
@@ -59,22 +75,15 @@ class TextEncoder:
             return b""
         if len(self.known) > self.words_kept // 2:
             # Words not seen again before the next change are forgotten.
-            self.older, self.known = self.known, {}
+            self.older, self.known = self.known, _WordIds(self._learn)
         # The lower case of a capital sigma depends on what follows it.
         text = text.lower() if self.folds_case and "Σ" not in text else text
         # Where white space leaves no ids, words between spaces are looked up whole.
         words = text.split(" ") if self.words is _WORDS else self.words.findall(text)
-        unknown = set(words).difference(self.known)
-        if unknown:
-            # A word with unusual white space never becomes known.
-            if _OTHER_SPACE.search("".join(unknown)):
-                return self._encode([text])[0]
-            parts = {word: self.words.findall(word) for word in unknown} if self.words is _WORDS else {}
-            self._learn(unknown.difference(parts).union(*parts.values()).difference(self.known))
-            for word, inside in parts.items():
-                if word not in self.known:
-                    self.known[word] = b"".join(map(self.known.__getitem__, inside))
-        return b"".join(map(self.known.__getitem__, words))
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except _UnusualSpace:
+            return self._encode(text)
 
 
 @lru_cache(maxsize=2)

@@ -1,6 +1,6 @@
 """Command line: build a release from a feed, or validate the newest release.
 
-    python -m nutrispark.cli build FEED_PATH RELEASE_ROOT
+    python -m nutrispark.cli build FEED_PATH RELEASE_ROOT [--format FORMAT]
     python -m nutrispark.cli validate RELEASE_ROOT
 
 ``validate`` prints every check and exits with status 1 when the release
@@ -15,23 +15,24 @@ import sys
 
 from nutrispark.operators.quality import validate_release
 from nutrispark.plans import release as rp
+from nutrispark.plans.deliveries import FORMATS, build_from_files
 from nutrispark.session import get_session
-from nutrispark.sources.feed import read_feed
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="nutrispark")
     sub = parser.add_subparsers(dest="command", required=True)
     build = sub.add_parser("build", help="clean, normalise and publish a feed")
-    build.add_argument("feed", help="Parquet feed file or folder")
+    build.add_argument("feed", help="feed file or folder: Parquet, JSON Lines, JSON or ZIP archives of JSON")
     build.add_argument("root", help="release root folder")
+    build.add_argument("--format", choices=FORMATS, help="default: by the ending of the path, else Parquet")
     check = sub.add_parser("validate", help="run every check on the newest release")
     check.add_argument("root", help="release root folder")
     args = parser.parse_args(argv)
 
     spark = get_session()
     if args.command == "build":
-        published, report = rp.build_release(spark, read_feed(spark, args.feed), args.root, args.feed)
+        published, report = build_from_files(spark, args.feed, args.root, args.format)
         print(f"published {published.path}")
         report.show(truncate=False)
         return 0

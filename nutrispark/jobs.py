@@ -26,6 +26,7 @@ from nutrispark.operators import quality as qa
 from nutrispark.operators import reports
 from nutrispark.operators import search as se
 from nutrispark.plans import release as rp
+from nutrispark.plans.deliveries import write_intake
 from nutrispark.plans.diary import DiaryTable
 from nutrispark.plans.sql_console import run_sql
 from nutrispark.session import shared_dir
@@ -45,19 +46,19 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, f"{data_dir.rstrip('/')}/{FEED_TABLE}.parquet")
 
 
-def release_root(spark: SparkSession, data_dir: str, source: str = FEED_TABLE) -> str:
+def release_root(spark: SparkSession, data_dir: str, source: str = FEED_TABLE, kind: str = "full") -> str:
     """Where releases of this folder's feed are published.
 
     The place depends on the feed's files (path, length and time of change) and
     on the code that builds a release, so a release is never read for another
-    feed or after a change of its rules.
+    feed or after a change of its rules. Each ``kind`` of release has its own place.
     """
     location = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{location}/{source}.parquet")
     state = sorted(map(str, files.select("path", "length", "modificationTime").collect()))
     code = [inspect.getsource(module) for module in (cl, nm, se, rp, text, schema)]
     key = hashlib.sha1(repr((location, source, state, code)).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/nutrispark/releases/{source}-{key}"
+    return f"{shared_dir(spark)}/nutrispark/releases/{source}-{kind}-{key}"
 
 
 _OPENED: dict[tuple[str, str], rp.PublishedRelease] = {}
@@ -395,8 +396,9 @@ def build_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the delivered JSON lines (``feed_lines``); bad lines are quarantined."""
-    return parse_lines(table(spark, data_dir, "feed_lines")).records
+    """Records of the delivered JSON lines (``feed_lines``); bad lines are written to a quarantine table."""
+    found = parse_lines(table(spark, data_dir, "feed_lines"))
+    return write_intake(found.records, found.quarantine, f"{shared_dir(spark)}/nutrispark/intake").records
 
 
 def build_release_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,10 +416,10 @@ def build_release_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the five tables (without search postings) as a new release and read them back."""
-    root = release_root(spark, data_dir, source="food_records-tables")
+    """Publish the five tables (without search postings) as a new release and compare what can be read back."""
+    root = release_root(spark, data_dir, kind="tables")
     pub, _ = rp.build_release(
-        spark, feed(spark, data_dir), root, f"{data_dir.rstrip('/')}/{FEED_TABLE}.parquet", with_search=False
+        spark, feed(spark, data_dir), root, f"{data_dir.rstrip('/')}/{FEED_TABLE}.parquet", with_search=False, confirm=True
     )
     spark_rows = [(name, df.count()) for name, df in pub.release.tables().items()]
     return spark.createDataFrame(spark_rows, "table_name string, row_count bigint")

@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -79,6 +80,7 @@ def write_table(
     sort_by: list[str],
     partitions: int | None = None,
     partition_by: str | None = None,
+    confirm: bool = False,
 ) -> DataFrame:
     """Write ``df`` range-clustered on ``sort_by`` and read it back.
 
@@ -86,6 +88,7 @@ def write_table(
     recompute them from the feed. With ``partition_by`` the table is also
     split into one folder per value of that column, which lets a join with a
     filtered dimension skip the other folders (dynamic partition pruning).
+    With ``confirm``, the rows read back must equal those written.
     """
     spark = df.sparkSession
     order = [F.col(c).asc_nulls_last() for c in sort_by]
@@ -93,11 +96,23 @@ def write_table(
     # to the advisory partition size, so small tables become one file and
     # large ones many, each file holding one contiguous key range.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    writer = ranged.sortWithinPartitions(*sort_by).write.mode("errorifexists")
+    rows = ranged.sortWithinPartitions(*sort_by)
+    sent = Observation()
+    if confirm:
+        rows = rows.observe(sent, *_summary(df.columns))
+    writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return read_table(spark, path, df.schema)
+    table = read_table(spark, path, df.schema)
+    if confirm and table.agg(*_summary(df.columns)).first().asDict() != sent.get:
+        raise RuntimeError(f"rows read back from {path} differ from those written")
+    return table
+
+
+def _summary(columns: list[str]) -> list[Column]:
+    """Number of rows and a checksum that does not depend on their order."""
+    return [F.count(F.lit(1)).alias("row_count"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("checksum")]
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -209,6 +224,7 @@ def build_release(
     input_name: str,
     with_search: bool = True,
     quarantine: DataFrame | None = None,
+    confirm: bool = False,
 ) -> tuple[PublishedRelease, DataFrame]:
     """Clean, normalise and publish ``feed`` as a new release below ``root``.
 
@@ -216,8 +232,10 @@ def build_release(
     dimension is written and read back before the facts join against it,
     so ids are fixed once. Lines rejected while reading the feed, if given,
     are kept beside the tables (``_quarantine``) and counted in the report's
-    warnings. Returns the read-back release and its report.
+    warnings. With ``confirm``, each table read back is compared with the rows
+    written. Returns the read-back release and its report.
     """
+    write = partial(write_table, confirm=confirm)
     attempt = new_attempt_path(root)
     rejected = 0
     if quarantine is not None:
@@ -235,23 +253,23 @@ def build_release(
         f_total = pool.submit(cleaned.count)
         f_losses = pool.submit(lambda: {r["reason"]: r["row_count"] for r in loss_audit(cleaned).collect()})
         f_cats = pool.submit(
-            write_table, nm.categories(cleaned), f"{attempt}/categories", LAYOUT["categories"], 1
+            write, nm.categories(cleaned), f"{attempt}/categories", LAYOUT["categories"], 1
         )
         f_groups = pool.submit(
-            write_table,
+            write,
             nm.nutrient_categories(cleaned),
             f"{attempt}/nutrient_categories",
             LAYOUT["nutrient_categories"],
             1,
         )
         cats, groups = f_cats.result(), f_groups.result()
-        f_foods = pool.submit(write_table, nm.foods(cleaned, cats), f"{attempt}/foods", LAYOUT["foods"])
+        f_foods = pool.submit(write, nm.foods(cleaned, cats), f"{attempt}/foods", LAYOUT["foods"])
         f_nutrients = pool.submit(
-            write_table, nm.nutrients(cleaned, groups), f"{attempt}/nutrients", LAYOUT["nutrients"], 1
+            write, nm.nutrients(cleaned, groups), f"{attempt}/nutrients", LAYOUT["nutrients"], 1
         )
         foods, nutrients = f_foods.result(), f_nutrients.result()
         f_facts = pool.submit(
-            write_table,
+            write,
             nm.food_nutrients(cleaned, foods, nutrients),
             f"{attempt}/food_nutrients",
             LAYOUT["food_nutrients"],
@@ -261,10 +279,10 @@ def build_release(
         fposts = nposts = None
         if with_search:
             f_fposts = pool.submit(
-                write_table, food_postings(foods), f"{attempt}/food_postings", LAYOUT["food_postings"]
+                write, food_postings(foods), f"{attempt}/food_postings", LAYOUT["food_postings"]
             )
             f_nposts = pool.submit(
-                write_table,
+                write,
                 nutrient_postings(nutrients),
                 f"{attempt}/nutrient_postings",
                 LAYOUT["nutrient_postings"],
@@ -279,7 +297,7 @@ def build_release(
     pms = nutrients.where(F.col("name").startswith(RATIO_PREFIX)).count()
     warnings = build_warnings(losses, with_search)
     if rejected:
-        warnings.append(f"feed lines that are not JSON were quarantined: {rejected}")
+        warnings.append(f"parts of the delivery that are not JSON records were quarantined: {rejected}")
     report = report_frame(spark, input_name, total_records, counts, pms, with_search, warnings)
     report.coalesce(1).write.mode("errorifexists").json(f"{attempt}/{REPORT}")
     _write_manifest(spark, attempt, input_name, counts)

@@ -40,6 +40,11 @@ class ZipIngest(NamedTuple):
     quarantine: DataFrame
     archive_errors: DataFrame
 
+    def rejected(self) -> DataFrame:
+        """Quarantined lines and archive errors in one table."""
+        errors = self.archive_errors.withColumnRenamed("archive", "file_name")
+        return self.quarantine.unionByName(errors, allowMissingColumns=True)
+
 
 def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["archive", "file_name", "line_no", "line", "error"]

@@ -2,7 +2,7 @@
 
 Text measures are computed once; mergeable quantile sketches of them give every
 group of language and source its own limits, against which its documents are
-judged. Everything runs in Spark's own functions.
+judged. Merged sketches serve groups too small for limits of their own. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -20,11 +20,18 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 # A measure is out of bounds beyond its group's median plus or minus FENCE times
-# the distance from the median to the 10 % or 90 % quantile. Each measure has a
-# least distance, so that a group of nearly equal texts still allows for some.
+# the distance from the median to the 25 % or 75 % quantile, which junk moves only
+# once it fills a quarter of the group. Each measure has a least distance, so that
+# a group of nearly equal texts still allows for some.
 FENCE = 6.0
 LEAST_SPREAD = {"mean_word_chars": 0.5, "symbols_per_word": 0.05, "dup_lines_per_word": 0.02}
 
+# With fewer texts than this, a quarter of a group can be junk by chance.
+MIN_GROUP_TEXTS = 50
+
+# Word lengths differ so much by language that they never take the whole corpus's limits.
+BY_LANGUAGE = {"mean_word_chars"}
+
 
 def words_of(text: Column) -> Column:
     """Runs of a text without ASCII white space; empty for null."""
@@ -89,21 +96,44 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def group_limits(measured: DataFrame, groups: list[str], measures: list[str]) -> DataFrame:
-    """Lower and upper limit of each measure in each group, from quantile sketches."""
-    sketches = measured.groupBy(*groups).agg(*(F.kll_sketch_agg_double(m).alias(m) for m in measures))
-    ranks = F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))
-    points = sketches.select(*groups, *(F.kll_sketch_get_quantile_double(m, ranks).alias(m) for m in measures))
+def group_limits(measured: DataFrame, measures: list[str]) -> DataFrame:
+    """Lower and upper limit of each measure for each ``lang`` and ``source``.
+
+    They come from quantile sketches. Groups under ``MIN_GROUP_TEXTS`` take the
+    limits of their language, and those of languages as small the limits of the
+    whole corpus, except for the measures in ``BY_LANGUAGE``.
+    """
+    sketches = materialize(
+        measured.groupBy("lang", "source").agg(
+            F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in measures)
+        ),
+        "quality_sketches",
+    )
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in measures)]
+    ranks = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+
+    def points(level: DataFrame, prefix: str, *keys: Column) -> DataFrame:
+        quantiles = (F.kll_sketch_get_quantile_double(m, ranks).alias(f"{prefix}_{m}") for m in measures)
+        return level.select(*keys, (F.col("n") >= MIN_GROUP_TEXTS).alias(f"{prefix}_enough"), *quantiles)
+
+    own = points(sketches, "own", F.col("lang"), F.col("source"))
+    language = points(sketches.groupBy("lang").agg(*merged), "language", F.col("lang").alias("same_lang"))
+    corpus = points(sketches.groupBy(F.lit(True)).agg(*merged), "corpus")
+    levels = own.join(F.broadcast(language), F.col("lang").eqNullSafe(F.col("same_lang"))).crossJoin(F.broadcast(corpus))
 
     def limits(m: str) -> list[Column]:
-        low, mid, high = (F.get(m, F.lit(i)) for i in range(3))
+        wider = F.col(f"language_{m}")
+        if m not in BY_LANGUAGE:
+            wider = F.when(F.col("language_enough"), wider).otherwise(F.col(f"corpus_{m}"))
+        chosen = F.when(F.col("own_enough"), F.col(f"own_{m}")).otherwise(wider)
+        low, mid, high = (F.get(chosen, F.lit(i)) for i in range(3))
         least = F.lit(LEAST_SPREAD.get(m, 0.0))
         return [
             (mid - FENCE * F.greatest(mid - low, least)).alias(f"{m}_low"),
             (mid + FENCE * F.greatest(high - mid, least)).alias(f"{m}_high"),
         ]
 
-    return points.select(*groups, *(c for m in measures for c in limits(m)))
+    return levels.select("lang", "source", *(c for m in measures for c in limits(m)))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,7 +143,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     the counts of ``text_measures``, ``base_failed`` (under ten words, or over a
     fifth of them in repeated five-word windows) and ``kept``: not failed, and
     within the limits of its language and source in word length, symbols and
-    repeated lines. Null text has no words and fails; null languages and sources
+    repeated lines (small groups share wider limits). Null text has no words and fails; null languages and sources
     form groups of their own; repeated rows are judged alike.
     """
     per_word = {
@@ -128,7 +158,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     measured = materialize(text_measures(slim).drop("text").withColumn("base_failed", failed), "text_measures")
     # Limits come from documents that pass the base rules.
     rated = measured.select("*", *(F.when(F.col("n_words") > 0, c).alias(m) for m, c in per_word.items()))
-    limits = group_limits(rated.filter("not base_failed"), ["lang", "source"], list(per_word)).select(
+    limits = group_limits(rated.filter("not base_failed"), list(per_word)).select(
         F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), "*"
     ).drop("lang", "source")
     within = reduce(

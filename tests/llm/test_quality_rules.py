@@ -57,6 +57,20 @@ def test_limits_follow_the_group(spark):
     assert all(kept.values())
 
 
+def test_junk_does_not_set_the_limits(spark):
+    """A fifth of a large group and most of a small one are deliberately corrupted texts, made up for the test."""
+    plain = " ".join(f"word{i}" for i in range(40))
+    junk = " ".join(f"wo{i}&&&" for i in range(40))
+    long_words = " ".join(f"{i}" * 30 for i in range(10, 50))
+    rows = [(i, junk if i % 5 == 0 else plain, "en", "web") for i in range(100)]
+    rows += [(100 + i, plain if i == 1 else junk, "en", "tiny") for i in range(5)]
+    rows += [(200 + i, plain if i == 1 else junk, "fr", "tiny") for i in range(5)]
+    rows += [(300 + i, long_words, "th", "tiny") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in judge_quality(docs).filter("kept").collect()}
+    assert kept == {i for i, text, _, _ in rows if text != junk}
+
+
 def test_empty_table(spark):
     out = judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string"))
     assert out.agg(F.count("*")).first()[0] == 0

@@ -9,7 +9,6 @@ says the same name twice, so must the document.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ MIN_SHARE = 0.8
 MIN_PLAIN_WORDS = 3
 
 # Characters of benchmark text held by each task at a time.
-BENCHMARK_CHARS = 20_000_000
+BENCHMARK_CHARS = 10_000_000
 
 # Units that count as such after a number.
 UNITS = frozenset(
@@ -44,6 +43,8 @@ SLOT_NUMBER, SLOT_UNIT, SLOT_NAME = 32, 64, 96
 
 MAX_WORDS_KEPT = 300_000
 
+FIRST_BITS = 20
+
 
 class WordCodes(dict):
     """Code of each raw word: a hash of its lower-case core with its kind in the lowest bits."""
@@ -65,20 +66,30 @@ class WordCodes(dict):
         return code
 
 
-def template(text: str | None, codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of a text's words as a template, and the raw words' own hashes.
+def coded_words(text: str | None, codes: WordCodes) -> np.ndarray:
+    """Codes of a text's words; those without letters or digits are left out."""
+    raw = np.fromiter(map(codes.__getitem__, (text or "").split()), dtype=np.int64)
+    return raw[(raw & EMPTY) == 0]
+
 
-    A name is a capitalised word that opens no sentence; a unit is one only
-    after a number. Words without letters or digits are left out.
+def template(raw: np.ndarray, openers: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Coded words as a template, and the hashes of the words that it stands for.
+
+    A name is a run of capitalised words, kept as one slot with its first word; a
+    unit is one only after a number. A capitalised word that opens a sentence may
+    be a name or not: it counts as one if ``openers`` is true.
     """
-    raw = np.fromiter(map(codes.__getitem__, (text or "").split()), dtype=np.int64)
-    raw = raw[(raw & EMPTY) == 0]
     before = np.concatenate(([ENDS_SENTENCE], raw[:-1])) if len(raw) else raw
+    opens = (before & ENDS_SENTENCE) > 0
     number = (raw & NUMERIC) > 0
     unit = ((raw & UNIT) > 0) & ((before & NUMERIC) > 0)
-    name = ((raw & CAPITAL) > 0) & ((before & ENDS_SENTENCE) == 0)
+    name = ((raw & CAPITAL) > 0) & ~number & ~unit
+    if not openers:
+        name &= ~opens
+    first = ~name | opens
+    first[1:] |= ~name[:-1]
     words = raw & ~KINDS
-    return np.select([number, unit, name], [SLOT_NUMBER, SLOT_UNIT, SLOT_NAME], words), words
+    return np.select([number, unit, name], [SLOT_NUMBER, SLOT_UNIT, SLOT_NAME], words)[first], words[first]
 
 
 def window_hashes(words: np.ndarray, size: int = WINDOW_WORDS) -> np.ndarray:
@@ -93,22 +104,41 @@ def window_hashes(words: np.ndarray, size: int = WINDOW_WORDS) -> np.ndarray:
     return total
 
 
+class WindowTable:
+    """Window hashes of many texts, for lookups."""
+
+    def __init__(self, windows: list[np.ndarray]):
+        hashes = np.concatenate([*windows, np.empty(0, np.uint64)])
+        self.order = np.argsort(hashes, kind="stable").astype(np.int32)
+        self.hashes = hashes[self.order]
+        # Most windows of a document are ruled out by their first bits alone.
+        self.starts = np.zeros(1 << FIRST_BITS, bool)
+        self.starts[self.hashes >> np.uint64(64 - FIRST_BITS)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``hashes`` and in the table's windows, as first given, that hold the same hash."""
+        places = np.flatnonzero(self.starts[hashes >> np.uint64(64 - FIRST_BITS)])
+        low = np.searchsorted(self.hashes, hashes[places])
+        count = np.searchsorted(self.hashes, hashes[places], side="right") - low
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(places, count), self.order[np.repeat(low, count) + step]
+
+
 @dataclass
 class Question:
-    """One benchmark text: its words, its windows worth searching and where they start."""
+    """One benchmark text as a template: its words and where its windows worth searching start."""
 
-    item_id: int | None
     slots: np.ndarray
     words: np.ndarray
     starts: np.ndarray
 
 
-def _question(item_id: int | None, text: str | None, codes: WordCodes) -> tuple[Question, np.ndarray]:
-    slots, words = template(text, codes)
+def _question(raw: np.ndarray, openers: bool) -> tuple[Question, np.ndarray]:
+    slots, words = template(raw, openers)
     hashes = window_hashes(slots)
     plain = np.convolve(slots > SLOT_NAME, np.ones(WINDOW_WORDS, int), "valid") if len(hashes) else hashes
-    starts = np.flatnonzero(plain >= MIN_PLAIN_WORDS)
-    return Question(item_id, slots, words, starts), hashes[starts]
+    starts = np.flatnonzero(plain >= MIN_PLAIN_WORDS).astype(np.int32)
+    return Question(slots, words, starts), hashes[starts]
 
 
 def slots_agree(question: Question, at: np.ndarray, words: np.ndarray, places: np.ndarray) -> bool:
@@ -141,42 +171,55 @@ def _best_alignment(question: Question, at: np.ndarray, places: np.ndarray, word
     return best
 
 
+class TemplateIndex:
+    """Templates of a set of questions under one reading of sentence openers."""
+
+    def __init__(self, texts: list[np.ndarray], openers: bool):
+        self.openers = openers
+        made = [_question(raw, openers) for raw in texts]
+        self.questions = [q for q, _ in made]
+        self.table = WindowTable([h for _, h in made])
+        self.owner = np.repeat(np.arange(len(made), dtype=np.int32), [len(h) for _, h in made])
+        self.at = np.concatenate([*(q.starts for q in self.questions), np.empty(0, np.int32)])
+
+    def shares(self, raw: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Number of each question that a text repeats, and the share of its windows found."""
+        slots, words = template(raw, self.openers)
+        places, entries = self.table.find(window_hashes(slots))
+        if not len(places):
+            return
+        order = np.argsort(self.owner[entries], kind="stable")
+        places, entries = places[order], entries[order]
+        owners, first = np.unique(self.owner[entries], return_index=True)
+        for owner, start, end in zip(owners.tolist(), first, [*first[1:], len(entries)]):
+            question, at = self.questions[owner], self.at[entries[start:end]]
+            if end - start < MIN_SHARE * len(question.starts) or len(np.unique(at)) < MIN_SHARE * len(question.starts):
+                continue
+            share = _best_alignment(question, at, places[start:end], words)
+            if share:
+                yield owner, share
+
+
 class BenchmarkIndex:
-    """Windows of a set of questions, for lookups by hash."""
+    """A set of questions, for lookups of what a text repeats."""
 
     def __init__(self, items: list[tuple[int | None, str | None]]):
         codes = WordCodes()
-        made = [_question(i, t, codes) for i, t in items]
-        self.questions = [q for q, _ in made]
-        sizes = [len(h) for _, h in made]
-        hashes = np.concatenate([h for _, h in made] or [np.empty(0, np.uint64)])
-        owner = np.repeat(np.arange(len(made)), sizes)
-        at = np.concatenate([q.starts for q in self.questions] or [np.empty(0, np.int64)])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.owner, self.at = hashes[order], owner[order], at[order]
+        texts = [coded_words(t, codes) for _, t in items]
+        self.item_ids = [i for i, _ in items]
+        self.windows = [window_hashes(raw & ~KINDS) for raw in texts]
+        self.templates = [TemplateIndex(texts, openers) for openers in (False, True)]
 
     def matches(self, text: str | None, codes: WordCodes) -> Iterator[tuple[int | None, float, bool]]:
         """(item_id, share of windows found, whether values differ) for each question in a text."""
-        slots, words = template(text, codes)
-        hashes = window_hashes(slots)
-        low = np.searchsorted(self.hashes, hashes)
-        hit = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes) if len(self.hashes) else low[:0]
-        if not len(hit):
-            return
-        found = defaultdict(list)
-        high = np.searchsorted(self.hashes, hashes[hit], side="right")
-        for place, start, end in zip(hit, low[hit], high):
-            for k in range(start, end):
-                found[self.owner[k]].append((self.at[k], place))
-        for owner, pairs in found.items():
-            question = self.questions[owner]
-            at, places = np.array(pairs).T
-            if len(np.unique(at)) < MIN_SHARE * len(question.starts):
-                continue
-            share = _best_alignment(question, at, places, words)
-            if share:
-                exact = np.isin(window_hashes(question.words), window_hashes(words)).mean() >= MIN_SHARE
-                yield question.item_id, share, not exact
+        raw = coded_words(text, codes)
+        found: dict[int, float] = {}
+        for index in self.templates:
+            for owner, share in index.shares(raw):
+                found[owner] = max(share, found.get(owner, 0.0))
+        for owner, share in found.items():
+            exact = np.isin(self.windows[owner], window_hashes(raw & ~KINDS)).mean() >= MIN_SHARE
+            yield self.item_ids[owner], share, not exact
 
 
 def find_benchmark_leaks(

@@ -42,6 +42,14 @@ def test_exact_and_changed_questions(spark):
     assert leaks(spark, docs, []) == [] == leaks(spark, [], items)
 
 
+def test_names_that_open_sentences_or_have_two_words(spark):
+    """The questions are made up for the test."""
+    apples = "Anna buys 12 apples. Anna eats 3 apples. How many apples has Anna left?"
+    bread = "In the morning Anna Smith sells some bread to the man next door, and then Anna Smith walks home with 9 euros."
+    docs = [(1, filler(1) + " " + apples.replace("Anna", "Tom")), (2, bread.replace("Anna Smith", "Tom")), (3, apples.replace("Anna eats", "Tom eats"))]
+    assert leaks(spark, docs, [(100, apples), (101, bread)]) == [(1, 100, True), (2, 101, True)]
+
+
 def test_whole_table(spark, small_dir):
     """Every document that shares most five-word runs with an item is found, and few others."""
     def runs(text):

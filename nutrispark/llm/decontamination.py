@@ -3,7 +3,9 @@
 Words are reduced to a template: numbers, units and names become typed
 placeholders. Windows of the template are looked up by hash, and a hit counts
 only if the values in its slots are replaced consistently: where the question
-says the same name twice, so must the document.
+says the same name twice, so must the document. Windows of the plain lower-case
+words are looked up too, which finds copies in any case and questions that are
+mostly numbers or names.
 """
 
 from __future__ import annotations
@@ -200,6 +202,28 @@ class TemplateIndex:
                 yield owner, share
 
 
+class CopyIndex:
+    """Lower-case words of a set of questions, for finding word-for-word copies in any case."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        windows = [np.unique(window_hashes(raw & ~KINDS), return_counts=True) for raw in texts]
+        self.table = WindowTable([hashes for hashes, _ in windows])
+        self.owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(hashes) for hashes, _ in windows])
+        self.count = np.concatenate([*(count for _, count in windows), np.empty(0, np.int64)]).astype(np.int32)
+        self.total = np.array([count.sum() for _, count in windows], np.int64)
+
+    def shares(self, raw: np.ndarray) -> dict[int, float]:
+        """Number of each question that a text copies, and the share of its windows found."""
+        _, entries = self.table.find(window_hashes(raw & ~KINDS))
+        if not len(entries):
+            return {}
+        entries = np.unique(entries)
+        owners, group = np.unique(self.owner[entries], return_inverse=True)
+        share = np.bincount(group, self.count[entries]) / self.total[owners]
+        copied = share >= MIN_SHARE
+        return dict(zip(owners[copied].tolist(), share[copied].tolist()))
+
+
 class BenchmarkIndex:
     """A set of questions, for lookups of what a text repeats."""
 
@@ -207,19 +231,19 @@ class BenchmarkIndex:
         codes = WordCodes()
         texts = [coded_words(t, codes) for _, t in items]
         self.item_ids = [i for i, _ in items]
-        self.windows = [window_hashes(raw & ~KINDS) for raw in texts]
+        self.copies = CopyIndex(texts)
         self.templates = [TemplateIndex(texts, openers) for openers in (False, True)]
 
     def matches(self, text: str | None, codes: WordCodes) -> Iterator[tuple[int | None, float, bool]]:
         """(item_id, share of windows found, whether values differ) for each question in a text."""
         raw = coded_words(text, codes)
-        found: dict[int, float] = {}
+        copied = self.copies.shares(raw)
+        found = dict(copied)
         for index in self.templates:
             for owner, share in index.shares(raw):
                 found[owner] = max(share, found.get(owner, 0.0))
         for owner, share in found.items():
-            exact = np.isin(self.windows[owner], window_hashes(raw & ~KINDS)).mean() >= MIN_SHARE
-            yield self.item_ids[owner], share, not exact
+            yield self.item_ids[owner], share, owner not in copied
 
 
 def find_benchmark_leaks(
@@ -234,8 +258,9 @@ def find_benchmark_leaks(
     ``benchmark`` has ``item_id`` and ``text``. Returns the id column, ``item_id``,
     ``share`` of the item's five-word windows found (0.8 or more) and
     ``new_values``: true if the document puts other numbers, units or names into
-    the item's slots. Items with no window of five words that keeps three plain
-    ones, null and empty ones among them, match nothing. Repeated documents and
+    the item's slots. An item is found by its words as they are, in any case, or as
+    a template; the latter needs a window that keeps three plain words. Items under
+    five words, null and empty ones among them, match nothing. Repeated documents and
     items each give their own rows; a null id stays null.
 
     The benchmark is sent to every task, as a set cut by its size into blocks of

@@ -50,6 +50,14 @@ def test_names_that_open_sentences_or_have_two_words(spark):
     assert leaks(spark, docs, [(100, apples), (101, bread)]) == [(1, 100, True), (2, 101, True)]
 
 
+def test_copies_in_any_case_and_without_plain_words(spark):
+    """The questions are made up for the test."""
+    sum_up, title = "Compute 12 + 7 * 3 - 5 / 2", "The Old Man Of The Sea Who Lost His Hat"
+    docs = [(1, QUESTION.lower()), (2, filler(1) + " " + QUESTION.upper()), (3, filler(2) + " " + sum_up), (4, title), (5, title.lower()), (6, sum_up.replace("7", "8"))]
+    expected = [(1, 100, False), (2, 100, False), (3, 101, False), (4, 102, False), (5, 102, False)]
+    assert leaks(spark, docs, [(100, QUESTION), (101, sum_up), (102, title)]) == expected
+
+
 def test_whole_table(spark, small_dir):
     """Every document that shares most five-word runs with an item is found, and few others."""
     def runs(text):

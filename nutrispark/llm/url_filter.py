@@ -50,8 +50,45 @@ def alias_key(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(host, F.regexp_replace(url_path(url), "/$", ""), query))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, its ``.`` and ``..`` parts carried out."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda kept, part: F.when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1))))
+        .when(part == ".", kept)
+        .otherwise(F.concat(kept, F.array(part))),
+    )
+    return F.array_join(kept, "/")
+
+
+def resolve_url(base: Column, target: Column) -> Column:
+    """The absolute URL that ``target`` means on the page ``base``.
+
+    Null for an empty target, for schemes without a host such as ``mailto:``, and
+    for a relative target on a page without an absolute URL.
+    """
+    origin = F.regexp_extract(base, "(?s)^(.*?://[^/?#]*)", 1)
+    path = F.regexp_extract(target, "(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(target, "(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(base), "(?s)^/(.*/)?", 1))
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (origin == ""), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, "(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("#"), base)
+        .when(target.startswith("?"), F.concat(origin, url_path(base), target))
+        .when(target.startswith("/"), F.concat(origin, _without_dots(path), rest))
+        .otherwise(F.concat(origin, _without_dots(F.concat(folder, path)), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``source`` and ``target`` of canonical links and refresh redirects in ``html``."""
+    """``source`` and ``target`` of canonical links and refresh redirects in ``html``.
+
+    Relative targets are resolved against the page's ``url``.
+    """
     tags = F.regexp_extract_all(
         "html", F.lit(r"(?i)(<(?:link|meta)\b[^>]*(?:canonical|http-equiv=.?refresh)[^>]*>)"), F.lit(1)
     )
@@ -60,7 +97,8 @@ def page_links(pages: DataFrame) -> DataFrame:
         pages.filter(F.col("html").rlike("(?i)canonical|http-equiv"))
         .select(F.col("url").alias("source"), F.explode(tags).alias("tag"))
         .select("source", target.alias("target"))
-        .filter("source is not null and target like '%://%'")
+        .select("source", resolve_url(F.col("source"), F.col("target")).alias("target"))
+        .filter("source is not null and target is not null")
     )
 
 

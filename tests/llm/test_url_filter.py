@@ -49,6 +49,19 @@ def test_links_in_pages(spark):
     assert sorted(tuple(r) for r in found) == [("http://a.net/", "http://b.net/x"), ("http://c.net/", "http://d.net/")]
 
 
+def test_relative_links(spark):
+    """The pages are made up for the test."""
+    page = "https://a.net/x/y?q=1"
+    targets = {
+        "/es/x": "https://a.net/es/x", "//spam.org/es/": "https://spam.org/es/", "z?p=/../": "https://a.net/x/z?p=/../", "../../w/./v": "https://a.net/w/v",
+        "?p": "https://a.net/x/y?p", "..": "https://a.net/", "http://b.net/": "http://b.net/", "mailto:a": None,
+    }
+    pages = [(page, f'<meta http-equiv="refresh" content="0; url={t}">') for t in targets] + [("http://c.net", "<link rel=canonical href=d>"), ("c", "<link rel=canonical href=d>")]
+    links = page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.target for r in links) == sorted([*filter(None, targets.values()), "http://c.net/d"])
+    assert judge(spark, [page], [tuple(r) for r in links])[0].verdict == "block"
+
+
 def test_whole_tables(spark, data_root):
     for folder in ("sf0.01", "odd"):
         pages = spark.read.parquet(f"{data_root}/{folder}/pages.parquet").select("page_id", "url").collect()

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from nutrispark.llm.chat_format import format_conversations, parse_turns, unescape
 from nutrispark.llm.decontamination import find_benchmark_leaks
 from nutrispark.llm.language_id import identify_languages, train_language_model
+from nutrispark.llm.merkle_manifest import folded_root, leaf_digest, merkle_manifest, proof_digest
 from nutrispark.llm.packing import pack_pieces, token_pieces
+from nutrispark.llm.periodic_runs import find_periodic_runs
 from nutrispark.llm.personal_data import find_personal_data
 from nutrispark.llm.quality_rules import judge_quality
 from nutrispark.llm.simhash_dedup import near_duplicates
 from nutrispark.llm.storage import materialize, new_folder
+from nutrispark.llm.token_counts import count_tokens
 from nutrispark.llm.tokens import WORDS_KEPT
 from nutrispark.llm.token_files import read_token_files, write_token_files
 from nutrispark.llm.url_filter import judge_urls, page_links
@@ -40,6 +43,9 @@ MAX_BITS = 2
 
 SEQUENCE_TOKENS = 2048
 
+# Documents with more tokens do not fit in a model's context.
+CONTEXT_TOKENS = 4096
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -160,3 +166,47 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_packages(packages, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Hash all documents into a manifest and check received copies against it.
+
+    ``docs`` has doc_id, source, lang, n_chars and text, and ``received``, the text
+    as it arrived. A copy is verified if its leaf and the manifest's proof lead to
+    the manifest's root.
+    """
+    leaf = leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", "text")))
+    arrived = leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", "received")))
+    same = F.col("received").eqNullSafe(F.col("text"))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(~same, arrived).alias("changed"))
+    found = merkle_manifest(rows, "source", "doc_id", "leaf")
+    folded = folded_root(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root")
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), folded).withColumn(
+        "verified", F.col("folded_root") == F.col("root")
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed the context."""
+    return count_tokens(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), CONTEXT_TOKENS)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document (doc_id, text): their number, digests, and the longest for its period."""
+
+    def better(best, run):
+        """The run that repeats more often; the runs come by start and period."""
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    found = find_periodic_runs(docs).withColumn("best", F.aggregate("runs", none, better))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

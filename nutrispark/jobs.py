@@ -25,6 +25,7 @@ from nutrispark.operators import normalize as nm
 from nutrispark.operators import quality as qa
 from nutrispark.operators import reports
 from nutrispark.operators import search as se
+from nutrispark.plans import lookup
 from nutrispark.plans import release as rp
 from nutrispark.plans.deliveries import write_intake
 from nutrispark.plans.diary import DiaryTable
@@ -56,7 +57,7 @@ def release_root(spark: SparkSession, data_dir: str, source: str = FEED_TABLE, k
     location = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{location}/{source}.parquet")
     state = sorted(map(str, files.select("path", "length", "modificationTime").collect()))
-    code = [inspect.getsource(module) for module in (cl, nm, se, rp, text, schema)]
+    code = [inspect.getsource(module) for module in (cl, nm, se, rp, lookup, text, schema)]
     key = hashlib.sha1(repr((location, source, state, code)).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/nutrispark/releases/{source}-{kind}-{key}"
 
@@ -370,9 +371,9 @@ def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each published table's files are clustered on its lookup column."""
+    """Whether each lookup path of the newest release leads to all rows of its table."""
     pub = published(spark, data_dir)
-    return qa.check_lookup_layout(spark, pub.path, rp.LAYOUT)
+    return lookup.check_lookup_layout(pub.release.tables(), pub.path)
 
 
 def nutrient_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,6 +426,13 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(spark_rows, "table_name string, row_count bigint")
 
 
+def publish_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a release and look up every value along each of its lookup paths."""
+    build_release(spark, data_dir)
+    pub = published(spark, data_dir)
+    return lookup.count_lookups(pub.release.tables(), pub.path)
+
+
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The build report of the folder's newest release."""
     return rp.read_report(spark, published(spark, data_dir).path)

@@ -541,9 +541,10 @@ def fuzzy_food_lookup(
     """
     facts = named_facts(rel, names or FUZZY_NUTRIENTS)
     foods = rel.foods.select(F.col("id").alias("food_id"), "name_zh")
+    # Facts come last: a food with very many is then split by adaptive execution.
     return (
-        matches.join(facts, "food_id")
-        .join(foods, "food_id")
+        matches.join(foods, "food_id")
+        .join(facts, "food_id")
         .select("term_id", "food_id", "name_zh", F.col("name").alias("nutrient"), "unit", "value_per_100g")
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,52 +72,40 @@ def with_dense_ids(
     return numbered.drop("_pid", "_pos", "_offset")
 
 
-# A key counts as hot when a sample shows it on at least this share of rows;
-# at most 1 / HOT_KEY_SHARE keys can qualify, so the list is bounded.
-HOT_KEY_SHARE = 0.01
+# Share of the rows that is read to find keys with many of them.
 HOT_KEY_SAMPLE = 0.01
-SALT_BUCKETS = 64
+
+# Parts that a key's rows are split into for each average task's worth of them.
+# More than one, since parts meet at random in the tasks.
+PARTS_PER_TASK = 4
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE) -> list:
-    """Keys holding at least ``share`` of the rows, estimated from a sample.
+def hot_keys(df: DataFrame, key: str, tasks: int | None = None, fraction: float = HOT_KEY_SAMPLE) -> dict[object, int]:
+    """Keys with more rows than two average tasks, and the parts to split each into.
 
-    The sample is aggregated on the executors; only keys above the share
-    reach the driver, and there can be at most ``1 / share`` of them.
+    ``tasks`` defaults to the number of shuffle partitions. Rows are counted in a
+    sample, on the executors; at most ``tasks / 2`` keys can have so many.
     """
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
     counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counted.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return []
-    limit = max(2, int(total * share))
-    return [r[0] for r in counted.where(F.col("n") >= F.lit(limit)).limit(int(1 / share) + 1).collect()]
-
-
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    hot: list,
-    salt_from: list[str],
-    buckets: int = SALT_BUCKETS,
-    how: str = "inner",
-) -> DataFrame:
-    """Equi-join on ``key`` that spreads the rows of hot keys over ``buckets`` tasks.
+    found = counted.where(F.col("n") * F.lit(tasks) > F.lit(2 * total)).where("n > 1").collect()
+    return {r[0]: math.ceil(PARTS_PER_TASK * tasks * r[1] / total) for r in found}
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, hot: dict[object, int], salt_from: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``key`` that spreads the rows of each hot key over its number of parts.
 
     Rows of ``big`` with a hot key get a salt from a hash of ``salt_from``
     (deterministic, so a retried task sends every row to the same place);
-    the matching rows of ``small`` are copied once per salt. Other keys keep
+    the matching rows of ``small`` are copied once per part. Other keys keep
     salt 0 and join as usual, so only the few hot keys pay for the copies.
     """
     if not hot:
         return big.join(small, key, how)
-    is_hot = F.col(key).isin(*hot)
-    salted_big = big.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*salt_from), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
-    )
-    salted_small = small.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    )
+    known = F.create_map(*(F.lit(x) for pair in hot.items() for x in pair))
+    parts = F.coalesce(F.try_element_at(known, F.col(key)), F.lit(1))
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), parts).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - F.lit(1))))
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

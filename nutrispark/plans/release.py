@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
@@ -24,6 +25,7 @@ from nutrispark.operators import normalize as nm
 from nutrispark.operators.clean import clean_feed, loss_audit
 from nutrispark.operators.normalize import Release
 from nutrispark.operators.search import food_postings, nutrient_postings
+from nutrispark.plans import lookup
 from nutrispark.schema import RATIO_PREFIX, TABLE_NAMES
 
 POSTING_TABLES = ["food_postings", "nutrient_postings"]
@@ -33,11 +35,12 @@ QUARANTINE = "_quarantine"
 CLEANED = "_cleaned"
 
 # How each published table is laid out on disk, so lookups by these columns
-# skip files and row groups through Parquet min/max statistics.
+# skip files and row groups through Parquet min/max statistics. Other columns have
+# an index that names the files holding a value (see ``lookup``).
 LAYOUT = {
     "categories": ["name"],
     "nutrient_categories": ["name"],
-    "foods": ["code", "id"],
+    "foods": ["category_id", "code", "id"],
     "nutrients": ["category_id", "name"],
     "food_nutrients": ["nutrient_id", "food_id"],
     "food_postings": ["gram", "food_id"],
@@ -67,6 +70,10 @@ class PublishedRelease(NamedTuple):
     food_postings: DataFrame | None
     nutrient_postings: DataFrame | None
 
+    def lookup(self, table: str, column: str, values: list) -> DataFrame:
+        """Rows of a table with one of some values in a column of ``lookup.PATHS``."""
+        return lookup.lookup(self.release.tables()[table], self.path, table, column, values)
+
 
 def new_attempt_path(root: str) -> str:
     """A new, never-used attempt folder below ``root``, ordered by time."""
@@ -87,11 +94,12 @@ def write_table(
     Reading back pins the values (ids included), so later steps never
     recompute them from the feed. With ``partition_by`` the table is also
     split into one folder per value of that column, which lets a join with a
-    filtered dimension skip the other folders (dynamic partition pruning).
-    With ``confirm``, the rows read back must equal those written.
+    filtered dimension skip the other folders (dynamic partition pruning). Rows
+    equal in ``sort_by`` may go to several files, so a food that is measured again
+    and again is written by many tasks. With ``confirm``, the rows read back must equal those written.
     """
     spark = df.sparkSession
-    order = [F.col(c).asc_nulls_last() for c in sort_by]
+    order = [*(F.col(c).asc_nulls_last() for c in sort_by), F.xxhash64(*df.columns)]
     # Without a fixed count, adaptive execution merges neighbouring ranges up
     # to the advisory partition size, so small tables become one file and
     # large ones many, each file holding one contiguous key range.
@@ -217,6 +225,14 @@ def build_warnings(losses: dict[str, int], fts_enabled: bool) -> list[str]:
     return out
 
 
+def _write_quarantine(quarantine: DataFrame | None, attempt: str) -> int:
+    """Keep what was rejected while reading a feed beside the tables; returns its rows."""
+    if quarantine is None:
+        return 0
+    quarantine.write.mode("errorifexists").parquet(f"{attempt}/{QUARANTINE}")
+    return quarantine.sparkSession.read.parquet(f"{attempt}/{QUARANTINE}").count()
+
+
 def build_release(
     spark: SparkSession,
     feed: DataFrame,
@@ -228,23 +244,40 @@ def build_release(
 ) -> tuple[PublishedRelease, DataFrame]:
     """Clean, normalise and publish ``feed`` as a new release below ``root``.
 
-    The cleaned feed is written once and read by every table. Each
-    dimension is written and read back before the facts join against it,
-    so ids are fixed once. Lines rejected while reading the feed, if given,
-    are kept beside the tables (``_quarantine``) and counted in the report's
-    warnings. With ``confirm``, each table read back is compared with the rows
-    written. Returns the read-back release and its report.
+    The cleaned feed is written once and read by every table. Lines rejected while
+    reading the feed, if given, are kept beside the tables (``_quarantine``) and
+    counted in the report's warnings. With ``confirm``, each table read back is
+    compared with the rows written. Returns the read-back release and its report.
     """
-    write = partial(write_table, confirm=confirm)
     attempt = new_attempt_path(root)
-    rejected = 0
-    if quarantine is not None:
-        quarantine.write.mode("errorifexists").parquet(f"{attempt}/{QUARANTINE}")
-        rejected = spark.read.parquet(f"{attempt}/{QUARANTINE}").count()
+    rejected = _write_quarantine(quarantine, attempt)
+    return publish(
+        clean_feed(feed), attempt, input_name, rejected, nm.foods, nm.food_nutrients, with_search=with_search, confirm=confirm
+    )
+
+
+def publish(
+    cleaned: DataFrame,
+    attempt: str,
+    input_name: str,
+    rejected: int,
+    make_foods: Callable[[DataFrame, DataFrame], DataFrame],
+    make_facts: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    with_search: bool = True,
+    confirm: bool = False,
+) -> tuple[PublishedRelease, DataFrame]:
+    """Write a release of a cleaned feed to the folder ``attempt``, its manifest last.
+
+    ``make_foods`` gives the foods from the cleaned feed and the categories,
+    ``make_facts`` the facts from the feed, foods and nutrients. Each dimension is
+    written and read back before the facts join against it, so ids are fixed once.
+    """
+    spark = cleaned.sparkSession
+    write = partial(write_table, confirm=confirm)
     # The cleaned feed is written once beside the tables and read back: every
     # table reads it (each only its own columns), its lineage is cut, and a
     # lost executor costs a re-read, not a re-clean of the feed.
-    clean_feed(feed).write.mode("errorifexists").parquet(f"{attempt}/{CLEANED}")
+    cleaned.write.mode("errorifexists").parquet(f"{attempt}/{CLEANED}")
     cleaned = spark.read.parquet(f"{attempt}/{CLEANED}")
     # Independent tables are written by concurrent jobs; each step waits only
     # for the tables it joins against. Small jobs then share the cores
@@ -263,14 +296,14 @@ def build_release(
             1,
         )
         cats, groups = f_cats.result(), f_groups.result()
-        f_foods = pool.submit(write, nm.foods(cleaned, cats), f"{attempt}/foods", LAYOUT["foods"])
+        f_foods = pool.submit(write, make_foods(cleaned, cats), f"{attempt}/foods", LAYOUT["foods"])
         f_nutrients = pool.submit(
             write, nm.nutrients(cleaned, groups), f"{attempt}/nutrients", LAYOUT["nutrients"], 1
         )
         foods, nutrients = f_foods.result(), f_nutrients.result()
         f_facts = pool.submit(
             write,
-            nm.food_nutrients(cleaned, foods, nutrients),
+            make_facts(cleaned, foods, nutrients),
             f"{attempt}/food_nutrients",
             LAYOUT["food_nutrients"],
             None,
@@ -289,11 +322,14 @@ def build_release(
                 1,
             )
             fposts, nposts = f_fposts.result(), f_nposts.result()
-        facts = f_facts.result()
+        release = Release(cats, groups, foods, nutrients, f_facts.result())
+        tables = release.tables()
+        indexes = [pool.submit(lookup.write_index, tables[name], attempt, name, column) for name, column in lookup.PATHS]
+        counts = dict(zip(tables, pool.map(DataFrame.count, tables.values())))
+        for index in indexes:
+            index.result()
         total_records = f_total.result()
         losses = f_losses.result()
-    release = Release(cats, groups, foods, nutrients, facts)
-    counts = {name: df.count() for name, df in release.tables().items()}
     pms = nutrients.where(F.col("name").startswith(RATIO_PREFIX)).count()
     warnings = build_warnings(losses, with_search)
     if rejected:

@@ -27,12 +27,12 @@ from nutrispark.operators import reports
 from nutrispark.operators import search as se
 from nutrispark.plans import lookup
 from nutrispark.plans import release as rp
-from nutrispark.plans.deliveries import write_intake
+from nutrispark.plans.deliveries import build_from_lines, write_intake
 from nutrispark.plans.diary import DiaryTable
 from nutrispark.plans.sql_console import run_sql
 from nutrispark.session import shared_dir
 from nutrispark.sources.feed import read_feed
-from nutrispark.sources.json_feed import feed_from_records, parse_lines
+from nutrispark.sources.json_feed import parse_lines
 
 FEED_TABLE = "food_records"
 
@@ -396,23 +396,20 @@ def build_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.release_counts(spark, root)
 
 
+def intake_root(spark: SparkSession) -> str:
+    """Where deliveries are taken in."""
+    return f"{shared_dir(spark)}/nutrispark/intake"
+
+
 def ingest_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the delivered JSON lines (``feed_lines``); bad lines are written to a quarantine table."""
-    found = parse_lines(table(spark, data_dir, "feed_lines"))
-    return write_intake(found.records, found.quarantine, f"{shared_dir(spark)}/nutrispark/intake").records
+    return write_intake(parse_lines(table(spark, data_dir, "feed_lines")), intake_root(spark)).records
 
 
 def build_release_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered JSON lines, then build and publish a release of them."""
-    parsed = parse_lines(table(spark, data_dir, "feed_lines"))
     root = release_root(spark, data_dir, source="feed_lines")
-    rp.build_release(
-        spark,
-        feed_from_records(parsed.records),
-        root,
-        f"{data_dir.rstrip('/')}/feed_lines.parquet",
-        quarantine=parsed.quarantine,
-    )
+    build_from_lines(table(spark, data_dir, "feed_lines"), root, f"{data_dir.rstrip('/')}/feed_lines.parquet")
     return rp.release_counts(spark, root)
 
 

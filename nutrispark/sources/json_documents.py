@@ -11,7 +11,6 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,13 +19,13 @@ from pyspark.sql import DataFrame
 
 from nutrispark.schema import RAW_COLUMNS
 from nutrispark.sources.json_feed import read_objects, record_values
+from nutrispark.sources.zip_feed import BROKEN
 
 # The Python functions below run on executors; shipping them by value means
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COLUMNS = ["file_name", "reason", *RAW_COLUMNS]
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
 
 # Records handed back to Spark at a time.
 _CHUNK = 20_000
@@ -50,7 +49,7 @@ def _document(name: str, content: bytes) -> Iterator[pd.DataFrame]:
 def _archive(path: str, content: bytes) -> Iterator[pd.DataFrame]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-    except _UNREADABLE as err:
+    except BROKEN as err:
         yield _rejected(path, f"unreadable archive: {err}")
         return
     members = [m for m in archive.namelist() if m.lower().endswith(".json")]
@@ -59,7 +58,7 @@ def _archive(path: str, content: bytes) -> Iterator[pd.DataFrame]:
     for member in members:
         try:
             text = archive.read(member)
-        except _UNREADABLE as err:
+        except BROKEN as err:
             yield _rejected(f"{path}/{member}", f"unreadable member: {err}")
             continue
         yield from _document(f"{path}/{member}", text)

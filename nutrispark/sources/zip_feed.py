@@ -1,10 +1,9 @@
 """Reading feed files delivered inside ZIP archives.
 
-Archives are decoded on the executors: each task opens the archives of its
-partition and emits the lines of every member whose name ends in ``.json`` or
-``.jsonl``; the lines then go through the same JSON parsing as plain files.
-An archive holding no JSON member is reported, not skipped. Python only does
-the unzipping; all parsing stays on the JVM.
+Archives are listed from their directories, then each member whose name ends in
+``.json`` or ``.jsonl`` is inflated as a stream by a task of its own, straight
+from storage, so neither an archive nor a member has to fit in memory. The lines
+go through the same parsing as plain files.
 """
 
 from __future__ import annotations
@@ -14,89 +13,95 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrispark.sources.json_feed import JsonIngest, parse_lines
+from nutrispark.schema import RAW_COLUMNS
+from nutrispark.sources.json_feed import UNREADABLE, parse_lines
 
 # The Python functions below run on executors; shipping them by value means
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 JSON_SUFFIXES = (".json", ".jsonl")
-_ARCHIVE_LINES = "archive string, file_name string, line_no bigint, line string, error string"
-# Lines are emitted in chunks so a large member never sits whole in one batch.
-_CHUNK = 20_000
 
+# What damaged, encrypted or unknown archives and members raise, and texts that are not
+# UTF-8 (a ValueError, as for a place outside a damaged archive).
+BROKEN = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError)
 
-class ZipIngest(NamedTuple):
-    """Records, quarantined lines and archives without any JSON member."""
+# Lines handed to Spark at a time.
+_CHUNK = 20_000
 
-    records: DataFrame
-    quarantine: DataFrame
-    archive_errors: DataFrame
 
-    def rejected(self) -> DataFrame:
-        """Quarantined lines and archive errors in one table."""
-        errors = self.archive_errors.withColumnRenamed("archive", "file_name")
-        return self.quarantine.unionByName(errors, allowMissingColumns=True)
+def _open(path: str) -> io.BufferedIOBase:
+    store, name = fs.FileSystem.from_uri(path)
+    return store.open_input_file(name)
 
 
-def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive", "file_name", "line_no", "line", "error"]
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows: list[list] = []
-            errors: list[list] = []
+def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in batches:
+        out = []
+        for path in frame["path"]:
             try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
-                    members = [m for m in archive.namelist() if m.lower().endswith(JSON_SUFFIXES)]
-                    if not members:
-                        yield pd.DataFrame([[path, None, None, None, "archive holds no JSON member"]], columns=cols)
-                        continue
-                    for member in members:
-                        try:
-                            text = archive.read(member).decode("utf-8")
-                        except (zipfile.BadZipFile, zlib.error, UnicodeDecodeError) as err:
-                            # One bad member costs no line of the others.
-                            errors.append([path, member, None, None, f"unreadable member: {err}"])
-                            continue
-                        for no, line in enumerate(text.split("\n"), start=1):
-                            rows.append([path, member, no, line.rstrip("\r"), None])
-                            if len(rows) >= _CHUNK:
-                                yield pd.DataFrame(rows, columns=cols)
-                                rows = []
-            except zipfile.BadZipFile as err:
-                errors.append([path, None, None, None, f"unreadable archive: {err}"])
-            if rows or errors:
-                yield pd.DataFrame(rows + errors, columns=cols)
-
-
-def archive_lines(archives: DataFrame) -> DataFrame:
-    """Lines of every JSON member of ``archives`` (``path, content`` rows).
-
-    Returns ``archive, file_name, line_no, line, error``; an archive without
-    JSON members gives one row with ``error`` set and no line.
+                with _open(path) as source, zipfile.ZipFile(source) as archive:
+                    names = [m for m in archive.namelist() if m.lower().endswith(JSON_SUFFIXES)]
+                out += [(path, name, None) for name in names] or [(path, None, "archive holds no JSON member")]
+            except BROKEN as err:
+                out.append((path, None, f"unreadable archive: {err}"))
+        yield pd.DataFrame(out, columns=["archive", "file_name", "reason"], dtype=object)
+
+
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["archive", "file_name", "line_no", "line", "reason"]
+    for frame in batches:
+        for path, member in zip(frame["archive"], frame["file_name"]):
+            rows: list[tuple] = []
+            try:
+                with _open(path) as source, zipfile.ZipFile(source) as archive, archive.open(member) as packed:
+                    for number, line in enumerate(io.TextIOWrapper(packed, "utf-8", newline="\n"), start=1):
+                        rows.append((path, member, number, line.rstrip("\n").rstrip("\r"), None))
+                        if len(rows) >= _CHUNK:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
+            except BROKEN as err:
+                rows.append((path, member, None, None, f"unreadable member: {err}"))
+            if rows:
+                out = pd.DataFrame(rows, columns=columns)
+                yield out.astype({"line_no": "Int64"})
+
+
+def archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of every JSON member of the archives below ``paths``.
+
+    Returns ``archive, file_name, line_no, line, reason``. ``reason`` is set instead
+    of a line for an archive that holds no JSON member or cannot be opened, and where
+    reading a member broke off.
     """
-    return archives.select("path", "content").mapInPandas(_archive_lines, _ARCHIVE_LINES)
-
-
-def ingest_archives(archives: DataFrame) -> ZipIngest:
-    """Parse the JSON members of ZIP archives into feed records."""
-    lines = archive_lines(archives)
-    parsed: JsonIngest = parse_lines(
-        lines.where(F.col("error").isNull()).select("file_name", "line_no", "line")
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths).select("path")
+    tasks = spark.sparkContext.defaultParallelism
+    found = archives.repartition(tasks).mapInPandas(_members, "archive string, file_name string, reason string")
+    # Members are dealt evenly: an archive may hold one or thousands.
+    members = found.repartition(tasks * 4, "archive", "file_name")
+    schema = "archive string, file_name string, line_no bigint, line string, reason string"
+    lines = members.where(F.col("file_name").isNotNull()).select("archive", "file_name").mapInPandas(_lines, schema)
+    empty = F.lit(None)
+    return lines.unionByName(
+        members.where(F.col("file_name").isNull()).select(
+            "archive", "file_name", empty.cast("bigint").alias("line_no"), empty.cast("string").alias("line"), "reason"
+        )
     )
-    errors = lines.where(F.col("error").isNotNull()).select("archive", F.col("error").alias("reason"))
-    return ZipIngest(parsed.records, parsed.quarantine, errors)
 
 
-def read_zip_feed(spark: SparkSession, paths: str | list[str]) -> ZipIngest:
-    """Read ZIP archives from storage (``binaryFile``) and parse their JSON members."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    archives = spark.read.format("binaryFile").load(paths)
-    return ingest_archives(archives)
+def parse_archives(lines: DataFrame) -> DataFrame:
+    """Parse archive lines as ``parse_lines`` does.
+
+    Archives and members that could not be read have a row with ``status``
+    unreadable and the ``reason``.
+    """
+    read = parse_lines(lines.where(F.col("reason").isNull()).drop("reason"))
+    broken = lines.where(F.col("reason").isNotNull()).withColumn("status", F.lit(UNREADABLE))
+    return read.unionByName(broken.select("*", *(F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS)))

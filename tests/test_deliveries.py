@@ -73,8 +73,7 @@ def test_an_intake_keeps_what_was_rejected(spark):
     lines = spark.createDataFrame(
         [("f", 1, '{"俗名": "a"}'), ("f", 2, "{"), ("f", 3, "")], "file_name string, line_no bigint, line string"
     )
-    parsed = dl.parse_lines(lines)
-    intake = dl.write_intake(parsed.records, parsed.quarantine, root)
+    intake = dl.write_intake(dl.parse_lines(lines), root)
     assert [(r.line_no, r.common_name) for r in intake.records.collect()] == [(1, "a")]
     assert [(r.file_name, r.line_no, r.line) for r in intake.quarantine.collect()] == [("f", 2, "{")]
     assert intake.counts.first() == (1, 1)

@@ -33,6 +33,7 @@ MANIFEST = "_manifest"
 REPORT = "_report"
 QUARANTINE = "_quarantine"
 CLEANED = "_cleaned"
+DELIVERED = "_delivered"
 
 # How each published table is laid out on disk, so lookups by these columns
 # skip files and row groups through Parquet min/max statistics. Other columns have
@@ -225,7 +226,7 @@ def build_warnings(losses: dict[str, int], fts_enabled: bool) -> list[str]:
     return out
 
 
-def _write_quarantine(quarantine: DataFrame | None, attempt: str) -> int:
+def write_quarantine(quarantine: DataFrame | None, attempt: str) -> int:
     """Keep what was rejected while reading a feed beside the tables; returns its rows."""
     if quarantine is None:
         return 0
@@ -250,7 +251,7 @@ def build_release(
     compared with the rows written. Returns the read-back release and its report.
     """
     attempt = new_attempt_path(root)
-    rejected = _write_quarantine(quarantine, attempt)
+    rejected = write_quarantine(quarantine, attempt)
     return publish(
         clean_feed(feed), attempt, input_name, rejected, nm.foods, nm.food_nutrients, with_search=with_search, confirm=confirm
     )
@@ -333,7 +334,7 @@ def publish(
     pms = nutrients.where(F.col("name").startswith(RATIO_PREFIX)).count()
     warnings = build_warnings(losses, with_search)
     if rejected:
-        warnings.append(f"parts of the delivery that are not JSON records were quarantined: {rejected}")
+        warnings.append(f"parts of the delivery were rejected and quarantined: {rejected}")
     report = report_frame(spark, input_name, total_records, counts, pms, with_search, warnings)
     report.coalesce(1).write.mode("errorifexists").json(f"{attempt}/{REPORT}")
     _write_manifest(spark, attempt, input_name, counts)

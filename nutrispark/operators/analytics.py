@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutrispark.functions.text import ascii_lower, round_half_away, utrim
-from nutrispark.operators.joins import broadcast_if_small
+from nutrispark.operators.joins import broadcast_if_small, with_dense_ids
 from nutrispark.operators.normalize import Release
 from nutrispark.schema import (
     CARBOHYDRATE,
@@ -637,41 +637,28 @@ def similar_foods(
 ) -> DataFrame:
     """For each requested food, the k foods nearest in one nutrient within a tolerance.
 
-    A band join replaces the all-pairs comparison: foods fall into bands of
-    the tolerance's width and an anchor meets only its own and the two
-    neighbouring bands.
+    The distinct values are numbered in order, and a food is compared with those of
+    its own value and of the k values to either side. Foods of one code share their
+    measurements, so each of these other values has a food of another code: the
+    nearest k are among them, however densely the values lie.
     """
     values = food_nutrient_max(rel, [nutrient]).select("food_id", "value")
     foods = rel.foods.select(F.col("id").alias("food_id"), "code", "category_id")
-    cands = values.join(foods, "food_id")
-    keys = ["value", "category_id"] if same_category else ["value"]
-    if same_category:
-        cands = cands.where(F.col("category_id").isNotNull())
-    cands = _first_codes(cands, keys, k + 1)
+    keys = ["category_id", "value"] if same_category else ["value"]
+    cands = values.join(foods, "food_id").where(F.col(keys[0]).isNotNull())
+    places = with_dense_ids(cands.select(*keys).distinct(), [F.col(c) for c in keys], "place")
+    cands = _first_codes(cands, keys, k + 1).join(places, keys)
     asked = _requested_anchors(rel, requests, values)
     # A food that many requests name is matched once.
-    anchors = asked.dropDuplicates(["anchor_id"]).select(
-        "anchor_id", F.col("code").alias("a_code"),
-        F.col("category_id").alias("a_cat"), F.col("value").alias("a_value"),
+    anchors = asked.dropDuplicates(["anchor_id"]).join(places, keys).select(
+        "anchor_id", F.col("code").alias("a_code"), F.col("category_id").alias("a_cat"), F.col("value").alias("a_value"),
+        F.explode(F.sequence(F.col("place") - k, F.col("place") + k)).alias("place"),
     )
-    if tolerance > 0:
-        cands = cands.withColumn("band", _band(F.col("value"), tolerance))
-        anchors = anchors.withColumn(
-            "band", F.explode(F.sequence(_band(F.col("a_value"), tolerance) - 1, _band(F.col("a_value"), tolerance) + 1))
-        )
-    else:
-        cands = cands.withColumn("band", F.col("value"))
-        anchors = anchors.withColumn("band", F.col("a_value"))
-    on = ["band"]
-    if same_category:
-        cands = cands.withColumn("a_cat", F.col("category_id"))
-        on = ["band", "a_cat"]
     diff = F.col("value") - F.col("a_value")
-    pairs = (
-        anchors.join(cands, on)
-        .where((F.abs(diff) <= F.lit(tolerance)) & ~F.col("code").eqNullSafe(F.col("a_code")))
-        .select("anchor_id", "food_id", diff.alias("diff"))
-    )
+    near = (F.abs(diff) <= F.lit(tolerance)) & ~F.col("code").eqNullSafe(F.col("a_code"))
+    if same_category:
+        near = near & (F.col("category_id") == F.col("a_cat"))
+    pairs = anchors.join(cands, "place").where(near).select("anchor_id", "food_id", diff.alias("diff"))
     w = Window.partitionBy("anchor_id").orderBy(F.abs("diff"), "food_id")
     return (
         pairs.withColumn("rank", F.row_number().over(w))

@@ -121,10 +121,10 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, words_kept: int = WORDS_KEPT) -> DataFrame:
+def pack_documents(docs: DataFrame, words_kept: int = WORDS_KEPT, names_are_text: bool = False) -> DataFrame:
     """Place the tokens of all documents in sequences of ``SEQUENCE_TOKENS``."""
     pieces = token_pieces(
-        docs, _tokenizer("word_bpe_49k.json"), end_id=0, capacity=SEQUENCE_TOKENS, words_kept=words_kept
+        docs, _tokenizer("word_bpe_49k.json"), end_id=0, capacity=SEQUENCE_TOKENS, words_kept=words_kept, names_are_text=names_are_text
     )
     summed = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token_pieces")
     return pack_pieces(summed, SEQUENCE_TOKENS)

@@ -34,6 +34,7 @@ def token_pieces(
     id_col: str = "doc_id",
     text_col: str = "text",
     words_kept: int = WORDS_KEPT,
+    names_are_text: bool = False,
 ) -> DataFrame:
     """Ids of each text and ``end_id``, cut every ``capacity`` ids.
 
@@ -41,11 +42,12 @@ def token_pieces(
     the piece), ``length`` and ``ids`` (little-endian unsigned 32-bit integers).
     Null texts are empty and give one piece with the end id. Each Python worker
     remembers the ids of ``words_kept`` words; fewer take less memory and more time.
+    Names of special tokens inside a text give these tokens, unless ``names_are_text``.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer, words_kept)
+        encoder = text_encoder(tokenizer, words_kept, names_are_text)
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for frame in (f.iloc[i : i + BATCH_DOCS] for f in frames for i in range(0, len(f), BATCH_DOCS)):
             doc, piece, ids = [], [], []
@@ -55,15 +57,16 @@ def token_pieces(
                 doc.extend([i] * len(parts))
                 piece.extend(range(len(parts)))
                 ids.extend(parts)
-            out = pd.DataFrame({"id": pd.Series(doc, dtype=frame["id"].dtype), "piece": piece, "ids": ids})
+            out = pd.DataFrame({"id": pd.Series(doc, dtype=object), "piece": piece, "ids": ids})
             out["start"] = out["piece"] * capacity
             out["length"] = [len(x) // 4 for x in ids]
             yield out[["id", "piece", "start", "length", "ids"]]
 
-    pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        cut, f"id {kind}, piece int, start long, length long, ids binary"
+    # Ids pass through Python as text: beside a null, pandas would round large numbers.
+    pieces = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInPandas(
+        cut, "id string, piece int, start long, length long, ids binary"
     )
-    return pieces.withColumnRenamed("id", id_col)
+    return pieces.select(F.col("id").cast(kind).alias(id_col), "piece", "start", "length", "ids")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -190,5 +193,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
         frame["offset"] = frame.groupby("sequence_id")["length"].cumsum() - lengths
         yield frame[[*columns, "sequence_id", "offset"]]
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.repartition(groups).mapInPandas(place, f"{schema}, sequence_id long, offset long")
+    # Beside a null, pandas would round large numbers, so they are handed over as text.
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    large = [name for name, kind in kinds.items() if kind == "bigint" and name != "length"]
+    schema = ", ".join(f"`{name}` {'string' if name in large else kind}" for name, kind in kinds.items())
+    placed = rows.withColumns({name: F.col(f"`{name}`").cast("string") for name in large}).repartition(groups)
+    found = placed.mapInPandas(place, f"{schema}, sequence_id long, offset long")
+    return found.withColumns({name: F.col(f"`{name}`").cast("long") for name in large})

@@ -66,7 +66,7 @@ def write_token_files(
                     encoded = np.frombuffer(encoder.encode(text) + end, "<u4")
                     out.write(encoded.astype(dtype).tobytes())
                     lengths.append(len(encoded))
-                    ids.append(NO_ID if pd.isna(doc) else int(doc))
+                    ids.append(NO_ID if doc is None else int(doc))
         offsets = np.cumsum(lengths, dtype=np.int64)
         for suffix, values in (("off", offsets), ("doc", np.array(ids, np.int64))):
             with store.open_output_stream(f"{root}/{name}.{suffix}") as out:
@@ -78,6 +78,8 @@ def write_token_files(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         .repartitionByRange("id")
         .sortWithinPartitions("id", "text")
+        # As text: beside a null, pandas would round large numbers.
+        .withColumn("id", F.col("id").cast("string"))
     )
     parts = ordered.mapInPandas(write, "place int, name string, dtype string, docs long, tokens long").collect()
     shards, base = [], 0

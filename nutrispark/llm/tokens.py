@@ -42,13 +42,15 @@ class TextEncoder:
 
     For tokenizers that split texts into words before anything else, so that a
     word's ids do not depend on its neighbours. Texts with unusual white space
-    are encoded in one piece.
+    are encoded in one piece. Names of special tokens inside a text give these tokens,
+    as the tokenizers library has it, or are ordinary text if ``names_are_text``.
     """
 
-    def __init__(self, path: str, words_kept: int = WORDS_KEPT):
+    def __init__(self, path: str, words_kept: int = WORDS_KEPT, names_are_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        # Names of special tokens inside a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = names_are_text
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
+        self.special = [] if names_are_text else special
         self.words_kept = words_kept
         self.known = _WordIds(self._learn)
         self.older: dict[str, bytes] = {}
@@ -73,6 +75,8 @@ class TextEncoder:
         """Ids of a text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
+        if any(name in text for name in self.special):
+            return self._encode(text)
         if len(self.known) > self.words_kept // 2:
             # Words not seen again before the next change are forgotten.
             self.older, self.known = self.known, _WordIds(self._learn)
@@ -87,6 +91,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str, words_kept: int = WORDS_KEPT) -> TextEncoder:
+def text_encoder(path: str, words_kept: int = WORDS_KEPT, names_are_text: bool = False) -> TextEncoder:
     """One encoder per file and Python worker, kept for later tasks."""
-    return TextEncoder(path, words_kept)
+    return TextEncoder(path, words_kept, names_are_text)

@@ -101,9 +101,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
             with package.open(RECORDS, "w", force_zip64=True) as member:
                 for frame in frames:
                     for page in frame.itertuples(index=False):
-                        page_id = None if pd.isna(page.page_id) else int(page.page_id)
-                        refers_to = None if pd.isna(page.refers_to) else int(page.refers_to)
-                        data = _record(page_id, page.url, page.html.encode(), page.payload_digest, refers_to, date)
+                        data = _record(page.page_id, page.url, page.html.encode(), page.payload_digest, page.refers_to, date)
                         member.write(data)
                         index.append(json.dumps({"offset": offset, "length": len(data), "filename": RECORDS}))
                         offset += len(data)
@@ -111,7 +109,9 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
         if index:
             yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [len(index)]})
 
-    return materialize(mark_revisits(pages).mapInPandas(write, "path string, records long"), "packages")
+    # Ids pass through Python as text: beside a null, pandas would round large numbers.
+    marked = mark_revisits(pages).withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
+    return materialize(marked.mapInPandas(write, "path string, records long"), "packages")
 
 
 @dataclass(frozen=True)
@@ -238,7 +238,7 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
                     first = group[0][0]
                     data = read_at(sum(group[-1]) - first, data_at + first)
                     rows = [parse_record(data[o - first : o - first + n]) for o, n in group]
-                    out = pd.DataFrame(rows, columns=COLUMNS).astype({"page_id": "Int64", "refers_to": "Int64"})
+                    out = pd.DataFrame(rows, columns=COLUMNS, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
                     yield out[columns]
 
     schema = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long"

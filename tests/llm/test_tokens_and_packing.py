@@ -21,11 +21,13 @@ TEXTS = [
 ]
 
 
+@pytest.mark.parametrize("names_are_text", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_encoding_equals_whole_texts(spark, small_dir, name):
+def test_word_encoding_equals_whole_texts(spark, small_dir, name, names_are_text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    whole, words = Tokenizer.from_file(path), TextEncoder(path)
-    whole.encode_special_tokens = True
+    whole, words = Tokenizer.from_file(path), TextEncoder(path, names_are_text=names_are_text)
+    if names_are_text:
+        whole.encode_special_tokens = True
     texts = TEXTS + [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect() if r.text]
     texts += [r.html for r in spark.read.parquet(f"{small_dir}/pages.parquet").limit(60).collect()]
     for text in texts:
@@ -101,3 +103,12 @@ def test_groups_and_clashing_columns(spark):
     assert sorted(r.id for r in rows) == list(range(5000))
     assert check_packed(rows) <= 5000 * 350.5 / 2048 + 10
     assert pack_pieces(pieces.limit(0), 2048).count() == 0
+
+
+def test_large_ids_beside_nulls(spark, tmp_path):
+    ids = [2**60 + 1, None, 2**60 + 3, -(2**60) - 1]
+    docs = spark.createDataFrame([(i, "a b") for i in ids], "doc_id long, text string")
+    byte = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert {r.doc_id for r in read_token_files(spark, write_token_files(docs, str(tmp_path), byte, 2)).collect()} == set(ids)
+    packed = jobs.pack_documents(docs)
+    assert {r.doc_id for r in packed.collect()} == set(ids) and packed.schema["doc_id"].dataType.simpleString() == "bigint"

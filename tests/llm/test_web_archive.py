@@ -88,3 +88,11 @@ def test_64_bit_directory():
 
 def test_digest_column_is_hex(spark, small_dir):
     assert jobs.archived_pages(spark, small_dir).filter(~F.col("payload_digest").rlike("^[0-9a-f]{40}$")).count() == 0
+
+
+def test_large_ids_beside_nulls(spark, tmp_path):
+    """Pages made up for the test: two copies that are long enough to be stored once, and a short page."""
+    rows = [(2**60 + 3, None, "x" * 2000), (2**60 + 1, None, "x" * 2000), (None, None, "short")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = read_packages(write_packages(pages, str(tmp_path))).collect()
+    assert {(r.page_id, r.refers_to) for r in found} == {(2**60 + 3, None), (2**60 + 1, 2**60 + 3), (None, None)}

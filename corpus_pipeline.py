@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrispark.llm import jobs
-from nutrispark.llm.decontamination import find_benchmark_leaks
+from nutrispark.llm.decontamination import drop_leaks
 from nutrispark.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from nutrispark.llm.personal_data import mask_personal_data
 from nutrispark.llm.simhash_dedup import near_duplicates
@@ -20,16 +20,18 @@ from nutrispark.llm.storage import materialize
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 # Python workers still hold memory of earlier stages, so tokenising gets less.
-WORDS_KEPT = 200_000
+WORDS_KEPT = 60_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in missing languages.
 
-    The model learns from the documents that have one. Null texts and texts
-    without letters go.
+    The model learns from the documents that have one; if none has, all stay. Null
+    texts and texts without letters go.
     """
     model = train_language_model(docs)
+    if not model.languages:
+        return docs.select(*COLUMNS)
     judged = identify_languages(docs.select(*COLUMNS), model)
     return judged.filter(F.col("lang_pred") != UNDETERMINED).select(
         *(F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else c for c in COLUMNS)
@@ -39,24 +41,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    A repeated id keeps one row. Documents without an id belong to no group that
-    could name them and all stay.
+    Documents are told apart by id and text, so different texts that share an id, or
+    have none, are decided one by one. Rows equal in both keep one.
     """
-    groups = materialize(near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS), "near_duplicates")
-    surplus = materialize(groups.filter("doc_id != component_id").select("doc_id").distinct(), "surplus")
-    repeated = materialize(groups.groupBy("doc_id").count().filter("count > 1 and doc_id is not null"), "repeated")
-    kept = docs.select(*COLUMNS).join(surplus, "doc_id", "left_anti")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").union(once).select(*COLUMNS)
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    keyed = docs.select(*COLUMNS, row.alias("row"))
+    groups = materialize(near_duplicates(keyed, jobs.SHINGLE_WORDS, jobs.MAX_BITS, id_col="row"), "near_duplicates")
+    surplus = materialize(groups.filter("row != component_id").select("row").distinct(), "surplus")
+    repeated = materialize(groups.groupBy("row").count().filter("count > 1").select("row"), "repeated")
+    kept = keyed.join(surplus, "row", "left_anti")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+        kept = kept.join(repeated, "row", "left_anti").unionByName(once)
+    return kept.select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat an item of the folder's benchmark table."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    leaks = materialize(find_benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.select(*COLUMNS).join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    return drop_leaks(docs.select(*COLUMNS), benchmark)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +69,8 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences."""
-    return jobs.pack_documents(docs, WORDS_KEPT)
+    """Place the tokens of all documents in training sequences; texts cannot forge special tokens."""
+    return jobs.pack_documents(docs, WORDS_KEPT, names_are_text=True)
 
 
 STAGES = [

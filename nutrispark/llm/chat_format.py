@@ -1,8 +1,8 @@
 """Turn chat and instruction records of many layouts into one training format.
 
-The set of a record's nested field paths is hashed; the hash selects a
-declared mapping from that layout to turns of a role and a text. Everything
-runs in Spark's own functions.
+The set of a record's nested field paths is hashed, leaving out paths that no
+layout declares; the hash selects a declared mapping from that layout to turns of
+a role and a text. Everything runs in Spark's own functions.
 
 The format marks every turn and escapes marks that occur inside texts, so it
 can be read back without loss.
@@ -28,7 +28,8 @@ TURN = "array<struct<role:string,text:string>>"
 class Layout:
     """How records with certain field paths become turns.
 
-    ``paths`` must all be there, ``optional`` ones may be. ``turns`` is a SQL
+    ``paths`` must all be there, ``optional`` ones may be. Fields that no layout
+    names, such as an id, make no difference. ``turns`` is a SQL
     expression over the variant column ``record`` that gives an array of
     (role, text) structs.
     """
@@ -79,8 +80,8 @@ LAYOUTS = (
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def path_list(record: Column) -> Column:
-    """Sorted field paths of a variant of up to three levels, joined by commas."""
+def path_list(record: Column, known: set[str] | None = None) -> Column:
+    """Sorted field paths of a variant of up to three levels, joined by commas; only ``known`` ones if given."""
 
     def keys(value: Column) -> Column:
         fields = F.try_variant_get(value, "$", "map<string,variant>")
@@ -106,17 +107,20 @@ def path_list(record: Column) -> Column:
             ),
         ),
     )
-    return F.array_join(F.array_sort(F.array_distinct(F.flatten(nested))), ",")
+    paths = F.flatten(nested)
+    if known is not None:
+        paths = F.filter(paths, lambda path: path.isin(*sorted(known)))
+    return F.array_join(F.array_sort(F.array_distinct(paths)), ",")
 
 
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Add ``fingerprint``, ``layout`` and ``turns`` to records in the variant column ``record``.
 
-    A record whose fields fit no layout (null and empty ones too) keeps its
-    fingerprint and has null layout and turns, so that a mapping can be declared
-    for it. Null roles and texts become empty.
+    A record whose fields fit no layout (null and empty ones too) has null layout and
+    turns; ``unmatched_records`` finds those. Null roles and texts become empty.
     """
-    printed = records.withColumn("fingerprint", F.xxhash64(path_list(F.col("record"))))
+    declared = {path for known in layouts for path in (*known.paths, *known.optional)}
+    printed = records.withColumn("fingerprint", F.xxhash64(path_list(F.col("record"), declared)))
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURN)
     for known in reversed(layouts):
         fits = F.col("fingerprint").isin(*(F.xxhash64(F.lit(p)) for p in known.fingerprints()))
@@ -133,6 +137,12 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     return printed.withColumn("layout", layout).withColumn("turns", F.transform(turns, clean))
 
 
+def unmatched_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """Records that fit no layout, with all their field ``paths``, so that a mapping can be declared for them."""
+    unmatched = canonical_turns(records, layouts).filter("layout is null")
+    return unmatched.select(*records.columns, path_list(F.col("record")).alias("paths"))
+
+
 def escape(text: Column) -> Column:
     r"""Put a backslash before every backslash and inside every control string."""
     return F.regexp_replace(text, rf"(?=\\)|(?<=[<\[])(?={CONTROL})", r"\\")
@@ -182,13 +192,14 @@ def format_conversations(records: DataFrame, id_col: str = "conv_id", order_col:
     ``records`` has the id, an order and the variant column ``record``; a
     conversation's records are joined in order, ties by their turns. Returns the
     id, ``formatted`` and ``pieces`` as ``format_turns`` gives them. A null id is
-    one conversation of its own; records without a known layout add no turns.
+    one conversation of its own. Records without a known layout are left out, and so
+    are conversations of nothing else; ``unmatched_records`` returns them.
     """
-    canonical = canonical_turns(records).select(
-        id_col, F.struct(F.col(order_col), F.coalesce("turns", F.array().cast(TURN)).alias("turns")).alias("part")
-    )
+    part = F.struct(F.col(order_col), F.coalesce("turns", F.array().cast(TURN)).alias("turns"))
+    canonical = canonical_turns(records).select(id_col, F.when(F.col("layout").isNotNull(), part).alias("part"))
     ordered = F.flatten(F.transform(F.sort_array(F.collect_list("part")), lambda p: p["turns"]))
-    pieces = canonical.groupBy(id_col).agg(ordered.alias("turns")).select(id_col, format_turns(F.col("turns")).alias("pieces"))
+    turns = canonical.groupBy(id_col).agg(ordered.alias("turns"), F.count("part").alias("n")).filter("n > 0")
+    pieces = turns.select(id_col, format_turns(F.col("turns")).alias("pieces"))
     return pieces.select(
         id_col, F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("formatted"), "pieces"
     )

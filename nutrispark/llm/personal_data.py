@@ -18,6 +18,10 @@ MIN_SCORE = 0.5
 CONTEXT_SCORE = 0.4
 CONTEXT_CHARS = 40
 
+# A match and the text up to the next of its kind have three characters or more, so
+# this many neighbours always reach over the context.
+CONTEXT_MATCHES = CONTEXT_CHARS // 3 + 1
+
 PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 
 
@@ -43,6 +47,22 @@ def _iban(match: Column) -> Column:
     return F.length(compact).between(15, 34) & (rest == 1)
 
 
+# Length of an account number by country (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Numbers of their country's length, so that a word after them stays out; else any length."""
+    known = (rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+    other = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data.
@@ -89,7 +109,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         "[A-Z]{2}[0-9]{2}",
         0.9,
         "iban|account|bank|konto",
@@ -150,23 +170,41 @@ def totals_before(numbers: Column) -> Column:
 def find_kind(text: Column, kind: Kind) -> Column:
     """Every match of a kind with the text before it since the last one, and its score.
 
-    The score is null for matches that fail. The last element holds the text
-    after all matches and a null match.
+    Context is the text around a match, other matches included. The score is null
+    for matches that fail. The last element holds the text after all matches and a
+    null match.
     """
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     gaps = F.split(text, kind.pattern, -1)
 
-    def judge(gap: Column, match: Column, after: Column) -> Column:
-        near = F.concat_ws(" ", F.right(gap, F.lit(CONTEXT_CHARS)), F.substring(after, 1, CONTEXT_CHARS))
-        score = F.lit(kind.score) + F.when(near.rlike(f"(?i){kind.context}"), CONTEXT_SCORE).otherwise(0.0)
-        passed = F.when(match.isNotNull() & kind.valid(match) & (score >= MIN_SCORE), F.least(score, F.lit(1.0)))
-        return F.struct(gap.alias("gap"), match.alias("match"), passed.alias("score"))
+    def judge(s: Column, gap: Column, i: Column) -> Column:
+        def text_of(first: Column, last: Column, part: Callable[[Column], Column]) -> Column:
+            return F.array_join(F.transform(F.sequence(first, last), part), "")
+
+        def match_at(k: Column) -> Column:
+            return F.coalesce(F.get(s["m"], k), F.lit(""))
+
+        before = text_of(
+            F.greatest(i - CONTEXT_MATCHES, F.lit(0)), i, lambda k: F.concat(match_at(k - 1), F.get(s["g"], k))
+        )
+        after = text_of(
+            i + 1,
+            F.least(i + 1 + CONTEXT_MATCHES, F.size(s["g"]) - 1),
+            lambda k: F.concat(F.get(s["g"], k), match_at(k)),
+        )
+        near = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.substring(after, 1, CONTEXT_CHARS))
+        score = _let(
+            F.lit(kind.score) + F.when(near.rlike(f"(?i){kind.context}"), CONTEXT_SCORE).otherwise(0.0),
+            lambda score: F.when(score >= MIN_SCORE, F.least(score, F.lit(1.0))),
+        )
+        match = F.get(s["m"], i)
+        return F.struct(
+            gap.alias("gap"), match.alias("match"), F.when(match.isNotNull() & kind.valid(match), score).alias("score")
+        )
 
     found = _let(
         F.struct(matches.alias("m"), gaps.alias("g")),
-        lambda s: F.transform(
-            s["g"], lambda gap, i: judge(gap, F.get(s["m"], i), F.get(s["g"], i + 1))
-        ),
+        lambda s: F.transform(s["g"], lambda gap, i: judge(s, gap, i)),
     )
     return F.when(text.rlike(kind.needs), found.cast(FOUND)).otherwise(F.array().cast(FOUND))
 

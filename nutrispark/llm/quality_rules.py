@@ -2,7 +2,8 @@
 
 Text measures are computed once; mergeable quantile sketches of them give every
 group of language and source its own limits, against which its documents are
-judged. Merged sketches serve groups too small for limits of their own. Everything runs in Spark's own functions.
+judged. The fewer texts a group has, the more its limits lean on merged sketches of
+its language and the whole corpus. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ MAX_REPEAT_PERCENT = 20
 FENCE = 6.0
 LEAST_SPREAD = {"mean_word_chars": 0.5, "symbols_per_word": 0.05, "dup_lines_per_word": 0.02}
 
-# With fewer texts than this, a quarter of a group can be junk by chance.
-MIN_GROUP_TEXTS = 50
+# A quarter of a small group can be junk by chance. A group of this many texts has as
+# much weight as the wider one it belongs to; the weight grows with the square of them.
+EVEN_TEXTS = 50
 
 # Word lengths differ so much by language that they never take the whole corpus's limits.
 BY_LANGUAGE = {"mean_word_chars"}
@@ -99,9 +101,9 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def group_limits(measured: DataFrame, measures: list[str]) -> DataFrame:
     """Lower and upper limit of each measure for each ``lang`` and ``source``.
 
-    They come from quantile sketches. Groups under ``MIN_GROUP_TEXTS`` take the
-    limits of their language, and those of languages as small the limits of the
-    whole corpus, except for the measures in ``BY_LANGUAGE``.
+    They come from quantile sketches. A group's quantiles are averaged with those of
+    its language, and these with the whole corpus's except for the measures in
+    ``BY_LANGUAGE``, by a weight that rises smoothly with the number of texts.
     """
     sketches = materialize(
         measured.groupBy("lang", "source").agg(
@@ -114,19 +116,21 @@ def group_limits(measured: DataFrame, measures: list[str]) -> DataFrame:
 
     def points(level: DataFrame, prefix: str, *keys: Column) -> DataFrame:
         quantiles = (F.kll_sketch_get_quantile_double(m, ranks).alias(f"{prefix}_{m}") for m in measures)
-        return level.select(*keys, (F.col("n") >= MIN_GROUP_TEXTS).alias(f"{prefix}_enough"), *quantiles)
+        squared = F.col("n").cast("double") ** 2
+        return level.select(*keys, (squared / (squared + EVEN_TEXTS**2)).alias(f"{prefix}_weight"), *quantiles)
 
     own = points(sketches, "own", F.col("lang"), F.col("source"))
     language = points(sketches.groupBy("lang").agg(*merged), "language", F.col("lang").alias("same_lang"))
     corpus = points(sketches.groupBy(F.lit(True)).agg(*merged), "corpus")
     levels = own.join(F.broadcast(language), F.col("lang").eqNullSafe(F.col("same_lang"))).crossJoin(F.broadcast(corpus))
 
+    def averaged(m: str, level: str, wider: Column) -> Column:
+        weight = F.col(f"{level}_weight")
+        return F.zip_with(f"{level}_{m}", wider, lambda own, other: weight * own + (1 - weight) * other)
+
     def limits(m: str) -> list[Column]:
-        wider = F.col(f"language_{m}")
-        if m not in BY_LANGUAGE:
-            wider = F.when(F.col("language_enough"), wider).otherwise(F.col(f"corpus_{m}"))
-        chosen = F.when(F.col("own_enough"), F.col(f"own_{m}")).otherwise(wider)
-        low, mid, high = (F.get(chosen, F.lit(i)) for i in range(3))
+        wider = F.col(f"language_{m}") if m in BY_LANGUAGE else averaged(m, "language", F.col(f"corpus_{m}"))
+        low, mid, high = (F.get(averaged(m, "own", wider), F.lit(i)) for i in range(3))
         least = F.lit(LEAST_SPREAD.get(m, 0.0))
         return [
             (mid - FENCE * F.greatest(mid - low, least)).alias(f"{m}_low"),
@@ -143,7 +147,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     the counts of ``text_measures``, ``base_failed`` (under ten words, or over a
     fifth of them in repeated five-word windows) and ``kept``: not failed, and
     within the limits of its language and source in word length, symbols and
-    repeated lines (small groups share wider limits). Null text has no words and fails; null languages and sources
+    repeated lines. Null text has no words and fails; null languages and sources
     form groups of their own; repeated rows are judged alike.
     """
     per_word = {

@@ -87,12 +87,19 @@ def resolve_url(base: Column, target: Column) -> Column:
 def page_links(pages: DataFrame) -> DataFrame:
     """``source`` and ``target`` of canonical links and refresh redirects in ``html``.
 
-    Relative targets are resolved against the page's ``url``.
+    Relative targets are resolved against the page's ``url``. Tags that never close
+    are ignored.
     """
-    tags = F.regexp_extract_all(
-        "html", F.lit(r"(?i)(<(?:link|meta)\b[^>]*(?:canonical|http-equiv=.?refresh)[^>]*>)"), F.lit(1)
-    )
-    target = F.regexp_extract(F.col("tag"), r"""(?i)(?:href\s*=\s*["']?|url\s*=\s*["']?)([^"'\s>]+)""", 1)
+    # Cutting the page at each ``>`` first keeps the search linear in its length.
+    closed = F.split("html", ">")
+    closed = F.slice(closed, F.lit(1), F.size(closed) - 1)
+    naming = F.filter(closed, lambda part: part.rlike("(?i)canonical|http-equiv=.?refresh"))
+    tags = F.filter(
+        F.transform(naming, lambda part: F.regexp_extract(part, r"(?is)<(?:link|meta)\b.*", 0)),
+        lambda tag: tag.rlike("(?i)canonical|http-equiv=.?refresh"),
+    )
+    written = F.regexp_extract(F.col("tag"), r"""(?i)(?:href\s*=\s*["']?|url\s*=\s*["']?)([^"'\s>]+)""", 1)
+    target = F.regexp_replace(written, "(?i)&(?:amp|#38|#x26);", "&")
     return (
         pages.filter(F.col("html").rlike("(?i)canonical|http-equiv"))
         .select(F.col("url").alias("source"), F.explode(tags).alias("tag"))

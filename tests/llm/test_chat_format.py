@@ -7,7 +7,16 @@ import json
 
 from pyspark.sql import functions as F
 
-from nutrispark.llm.chat_format import END, START, canonical_turns, escape, format_conversations, parse_turns, unescape
+from nutrispark.llm.chat_format import (
+    END,
+    START,
+    canonical_turns,
+    escape,
+    format_conversations,
+    parse_turns,
+    unescape,
+    unmatched_records,
+)
 from nutrispark.llm.jobs import conversation_digests
 
 # Made up for the test: control strings of several formats, and backslashes around them.
@@ -42,6 +51,23 @@ def test_layouts_give_the_same_turns(spark):
     assert found[99].turns is None
 
 
+def test_extra_fields_and_unknown_layouts(spark):
+    """Invented records: other fields do no harm, and records without a mapping are returned."""
+    rows = [
+        (1, 0, {"id": 7, "messages": [{"role": "user", "content": "2+2?", "weight": 1}, {"role": "assistant", "content": "4"}]}),
+        (2, 0, {"category": "sums", "instruction": "2+2?", "output": "4", "meta": {"by": ["x"]}}),
+        (3, 0, {"question": "2+2?"}), (4, 0, {"role": "user", "text": "hi"}), (4, 1, {"question": "2+2?"}),
+    ]
+    records = spark.createDataFrame([(i, n, json.dumps(r)) for i, n, r in rows], "conv_id int, turn int, j string").select(
+        "conv_id", "turn", F.parse_json("j").alias("record")
+    )
+    turns = format_conversations(records).select("conv_id", parse_turns(F.col("formatted")).alias("turns")).collect()
+    same = [("user", "2+2?"), ("assistant", "4")]
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in turns} == {1: same, 2: same, 4: [("user", "hi")]}
+    left = unmatched_records(records).select("conv_id", "turn", "paths").collect()
+    assert sorted(map(tuple, left)) == [(3, 0, "question"), (4, 1, "question")]
+
+
 def digests(turns: list[tuple]) -> tuple:
     clean = [(r or "", t or "") for r, t in turns]
     loss = "".join(t for r, t in clean if r == "assistant")

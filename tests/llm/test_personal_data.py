@@ -77,6 +77,17 @@ def test_checksums_and_context(spark):
     assert kinds(spark, "part 123-45-6789 is sold out") == []
 
 
+def test_context_and_words_next_to_numbers(spark):
+    """Made-up numbers, and account numbers from documentation, in lists and before other words."""
+    assert kinds(spark, "SSN 219-09-9999, 078-05-1120") == ["ssn", "ssn"]
+    assert kinds(spark, "219-09-9999, 078-05-1120 (SSN)") == ["ssn", "ssn"]
+    assert kinds(spark, "SSN 219-09-9999" + " and" * 12 + " 078-05-1120") == ["ssn"]
+    for text in ("ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "DE89370400440532013000 EUR", "IBAN NO93 8601 1117 947 OK"):
+        spans = find_personal_data(spark.createDataFrame([(text,)], "text string")).first().spans
+        found = [text[s.start : s.end] for s in spans if s.kind == "iban"]
+        assert len(found) == 1 and not found[0].endswith(("BIC", "EUR", "OK"))
+
+
 def test_masking(spark):
     """Invented addresses and public test numbers."""
     rows = [("write to a.b@c.org, or call +49 30 1234567!",), ("card 4111 1111 1111 1111; 4111 1111 1111 1112",), (None,), ("plain",), ("",)]

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from nutrispark.llm import jobs
-from nutrispark.llm.quality_rules import judge_quality
+from nutrispark.llm.quality_rules import group_limits, judge_quality
 
 
 def plain_measures(text: str | None) -> tuple:
@@ -71,6 +71,19 @@ def test_junk_does_not_set_the_limits(spark):
     assert kept == {i for i, text, _, _ in rows if text != junk}
 
 
+def test_limits_move_smoothly_with_the_size_of_a_group(spark):
+    """One more text moves a growing source's limit a little, from the corpus's to its own."""
+    def limit(n: int) -> float:
+        rows = [("en", "web", 0.0)] * 2000 + [("en", "forum", 2.0)] * n
+        limits = group_limits(spark.createDataFrame(rows, "lang string, source string, symbols_per_word double"), ["symbols_per_word"])
+        return limits.filter("source = 'forum'").first().symbols_per_word_high
+
+    found = [limit(n) for n in (1, 48, 49, 50, 51, 400)]
+    assert found == sorted(found)
+    assert found[0] < 0.4 and found[-1] > 2
+    assert max(b - a for a, b in zip(found[1:4], found[2:5])) < 0.05
+
+
 def test_empty_table(spark):
     out = judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string"))
     assert out.agg(F.count("*")).first()[0] == 0

@@ -49,6 +49,16 @@ def test_links_in_pages(spark):
     assert sorted(tuple(r) for r in found) == [("http://a.net/", "http://b.net/x"), ("http://c.net/", "http://d.net/")]
 
 
+def test_unclosed_tags_and_encoded_addresses(spark):
+    """The pages are made up for the test; the long one takes minutes if each tag is searched to the end."""
+    pages = [
+        ("http://a.net/", "<link " * 100_000 + "canonical"),
+        ("http://b.net/", '<link href="http://c.net/?a=1&amp;b=2&#38;c=3" rel="canonical"><p>x</p><link rel=canonical href=http://d.net'),
+    ]
+    found = page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert [tuple(r) for r in found] == [("http://b.net/", "http://c.net/?a=1&b=2&c=3")]
+
+
 def test_relative_links(spark):
     """The pages are made up for the test."""
     page = "https://a.net/x/y?q=1"

@@ -328,6 +328,14 @@ def pooled_nutrient_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pooled_nutrient_values(release(spark, data_dir))
 
 
+def implausible_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.implausible_foods(release(spark, data_dir))
+
+
+def complete_food_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.complete_food_profiles(release(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # Quality
 

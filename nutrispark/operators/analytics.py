@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nutrispark.functions.text import ascii_lower, round_half_away, utrim
 from nutrispark.operators.joins import broadcast_if_small, with_dense_ids
 from nutrispark.operators.normalize import Release
+from nutrispark.operators.range_tree import node_of, range_nodes, span, tree_levels
 from nutrispark.schema import (
     CARBOHYDRATE,
     ENERGY,
@@ -619,14 +620,6 @@ def _first_codes(cands: DataFrame, keys: list[str], keep: int, order: list[str]
     return cands.join(kept.select(*keys, "code"), [*keys, "code"], "left_semi")
 
 
-def _band(col: Column, width: float) -> Column:
-    # Slightly wider than the tolerance so float rounding in the division can
-    # never push two values within tolerance more than one band apart.
-    # Huge values share the outermost bands; the exact tolerance test follows.
-    band = col / F.lit(width * (1.0 + 1e-9))
-    return F.floor(F.greatest(F.lit(-1e15), F.least(F.lit(1e15), band))).cast("bigint")
-
-
 def similar_foods(
     rel: Release,
     requests: DataFrame,
@@ -668,33 +661,77 @@ def similar_foods(
     )
 
 
+def _protein_ranges(bounds: DataFrame, places: DataFrame, levels: list[int]) -> DataFrame:
+    """Tree nodes that hold the places within reach of each ``a_protein``, and whether they lie ``above`` it.
+
+    Values so close to the tolerance that rounding decides are looked up one by one.
+    """
+    at = bounds.join(places, "protein").groupBy("a_protein").agg(
+        *(F.max(F.when(F.col("bound") == name, F.col("place"))).alias(name) for name in ("least", "low", "own", "high", "most"))
+    )
+
+    def part(first: Column, last: Column, above: bool) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), F.lit(above).alias("above"))
+
+    parts = F.concat(
+        F.transform(span(F.col("least"), F.col("low") - 1), lambda place: part(place, place, False)),
+        F.array(part(F.col("low"), F.col("own") - 1, False), part(F.col("own"), F.col("high"), True)),
+        F.transform(span(F.col("high") + 1, F.col("most")), lambda place: part(place, place, True)),
+    )
+    ranges = at.select("a_protein", F.explode(parts).alias("part")).select("a_protein", "part.*")
+    return ranges.select(
+        "a_protein", "above", F.explode(range_nodes(F.col("first"), F.col("last"), levels)).alias("at")
+    ).select("a_protein", "above", "at.*")
+
+
 def healthier_alternatives(
     rel: Release, requests: DataFrame, tolerance: float = 2.0, k: int = 5
 ) -> DataFrame:
-    """Foods with similar protein and strictly less fat, best k per requested food."""
+    """Foods with similar protein and strictly less fat, best k per requested food.
+
+    Protein values are numbered in order, and a tree over them keeps the k + 1 codes
+    with the least fat of every node, among equals those nearest to its lower end and
+    to its upper end. A request merges the few nodes that make up its range, however
+    many foods lie in it.
+    """
     values = food_values(rel, {"protein": PROTEIN, "fat": FAT}).where(
         F.col("protein").isNotNull() & F.col("fat").isNotNull()
     )
     foods = rel.foods.select(F.col("id").alias("food_id"), "code")
     cands = _first_codes(values.join(foods, "food_id"), ["protein"], k + 1, ["fat", "food_id"])
     asked = _requested_anchors(rel, requests, values)
+
+    own = F.col("protein")
+    rounding = F.lit(tolerance * 1e-9) + F.abs(own) * 1e-15
+    ends = {
+        "least": own - tolerance - rounding,
+        "low": F.least(own, own - tolerance + rounding),
+        "own": own,
+        "high": F.greatest(own, own + tolerance - rounding),
+        "most": own + tolerance + rounding,
+    }
+    bound = F.explode(F.array(*(F.struct(F.lit(n).alias("bound"), v.alias("protein")) for n, v in ends.items())))
+    bounds = asked.select("protein").distinct().select(own.alias("a_protein"), bound.alias("at")).select("a_protein", "at.*")
+    places = with_dense_ids(cands.select("protein").union(bounds.select("protein")).distinct(), [own], "place")
+    levels = tree_levels(places.agg(F.max("place")).first()[0] or 0)
+
+    nodes = F.array(*(F.struct(F.lit(n).alias("level"), node_of(F.col("place"), n).alias("node")) for n in levels))
+    in_nodes = (
+        cands.join(places, "protein")
+        .withColumn("at", F.explode(nodes))
+        .withColumn("above", F.explode(F.array(F.lit(True), F.lit(False))))
+        .select("food_id", "code", "protein", "fat", "at.*", "above", F.when(F.col("above"), F.col("place")).otherwise(-F.col("place")).alias("away"))
+    )
+    summaries = _first_codes(in_nodes, ["level", "node", "above"], k + 1, ["fat", "away", "food_id"])
     # A food that many requests name is matched once.
     anchors = asked.dropDuplicates(["anchor_id"]).select(
-        "anchor_id", F.col("code").alias("a_code"),
-        F.col("protein").alias("a_protein"), F.col("fat").alias("a_fat"),
+        "anchor_id", F.col("code").alias("a_code"), F.col("protein").alias("a_protein"), F.col("fat").alias("a_fat")
     )
-    if tolerance > 0:
-        cands = cands.withColumn("band", _band(F.col("protein"), tolerance))
-        b = _band(F.col("a_protein"), tolerance)
-        anchors = anchors.withColumn("band", F.explode(F.sequence(b - 1, b + 1)))
-    else:
-        cands = cands.withColumn("band", F.col("protein"))
-        anchors = anchors.withColumn("band", F.col("a_protein"))
     pdiff = F.abs(F.col("protein") - F.col("a_protein"))
-    pairs = anchors.join(cands, "band").where(
-        (pdiff <= F.lit(tolerance))
-        & (F.col("fat") < F.col("a_fat"))
-        & ~F.col("code").eqNullSafe(F.col("a_code"))
+    pairs = (
+        anchors.join(_protein_ranges(bounds, places, levels), "a_protein")
+        .join(summaries, ["level", "node", "above"])
+        .where((pdiff <= F.lit(tolerance)) & (F.col("fat") < F.col("a_fat")) & ~F.col("code").eqNullSafe(F.col("a_code")))
     )
     w = Window.partitionBy("anchor_id").orderBy("fat", pdiff, "food_id")
     return (

@@ -69,6 +69,11 @@ CARBOHYDRATE = "總碳水化合物"
 SODIUM = "鈉"
 VITAMIN_C = "維生素C"
 
+# Water, ash and alcohol, which make up the rest of a food's weight.
+WATER = "水分"
+ASH = "灰分"
+ALCOHOL = "酒精"
+
 # Published tables, in release order.
 TABLE_NAMES = ["categories", "nutrient_categories", "foods", "nutrients", "food_nutrients"]
 

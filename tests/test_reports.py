@@ -46,6 +46,33 @@ def test_pooled_values_equal_those_of_all_samples(spark):
     assert math.isclose(pooled[0].mean_value, 4) and math.isclose(pooled[0].pooled_sd, math.sqrt(13))
 
 
+def test_implausible_foods(spark):
+    """Bread adds up with its two water values averaged; wine only with its alcohol; oil has too little energy."""
+    names = ("水分", "粗蛋白", "粗脂肪", "灰分", "總碳水化合物", "酒精", "熱量")
+    values = {"bread": (36, 8, 3, 2, 50, None, 259), "wine": (88, 0, 0, 0, 2, 10, 78), "oil": (0, 0, 100, 0, 0, None, 700), "tea": (99, 0, 0, None, 0, None, 1)}
+    rows = [
+        row(integration_code=code, sample_name=code, analysis_item=name, content_per_100g=str(v))
+        for code, found in values.items() for name, v in zip(names, found) if v is not None
+    ]
+    rows.append(row(integration_code="bread", sample_name="bread", analysis_item="水分", content_per_100g="38"))
+    found = {(r.code, r.check_name): (r.observed, r.low, r.high) for r in reports.implausible_foods(_release(spark, rows)).collect()}
+    assert set(found) == {("oil", "energy"), ("tea", "energy")}
+    assert [round(x, 6) for x in found["oil", "energy"]] == [700, 720, 1080]
+
+
+def test_complete_profiles_borrow_medians(spark):
+    def food(code, category, **values):
+        return [row(integration_code=code, sample_name=code, food_category=category, analysis_item=n, content_per_100g=v) for n, v in values.items()]
+
+    rows = [*food("a", "fruit", x="1", y="x"), *food("b", "fruit", x="4"), *food("c", "fruit", x="9", y=None), *food("d", "fruit", z="5"), *food("e", "nuts", z="7"), *food("f", "nuts", x="2")]
+    rel = _release(spark, rows)
+    codes, names = ({r.id: r[1] for r in t.collect()} for t in (rel.foods.select("id", "code"), rel.nutrients.select("id", "name")))
+    found = {(codes[r.food_id], names[r.nutrient_id]): (r.value, r.source) for r in reports.complete_food_profiles(rel).collect()}
+    assert len(found) == len(codes) * len(names)
+    assert found["a", "x"] == (1, "measured") and found["d", "x"] == (4, "category") and found["e", "x"] == (2, "category")
+    assert found["a", "z"] == (5, "category") and found["a", "y"] == found["e", "y"] == (None, "none")
+
+
 def test_search_reads_only_the_grams_of_its_term(spark, tiny_dir, capsys):
     jobs.search_foods_match(spark, tiny_dir).explain("formatted")
     plan = capsys.readouterr().out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from nutrispark.operators.search import food_postings, match_foods, match_terms, nutrient_postings, match_nutrients
+from nutrispark.operators.search import food_postings, match_foods, match_nutrients, match_terms, nutrient_postings, per_text
 
 # Made-up food names for the test, with repeated characters, mixed case,
 # Greek letters, punctuation and LIKE wildcards.
@@ -72,3 +72,17 @@ def test_nutrient_search(spark):
     terms = spark.createDataFrame([(0, "β-胡"), (1, "C18:"), (2, "鈉"), (3, "維生素")], "term_id bigint, term string")
     got = {tuple(r) for r in match_nutrients(terms, nutrients, nutrient_postings(nutrients)).collect()}
     assert got == {(0, 1), (1, 3), (3, 4)}
+
+
+def test_a_text_that_many_terms_share_is_searched_once(spark):
+    foods = foods_df(spark)
+    terms = spark.createDataFrame([(i, t) for i, t in enumerate(["egg", "蛋", None, "egg", "", "egg"])], "term_id bigint, term string")
+    searched = []
+
+    def find(texts):
+        searched.extend(r.term for r in texts.collect())
+        return match_foods(texts, foods, food_postings(foods))
+
+    found = sorted(map(tuple, per_text(terms, find).collect()))
+    assert found == sorted(map(tuple, match_foods(terms, foods, food_postings(foods)).collect()))
+    assert sorted(searched) == ["", "egg", "蛋"]

@@ -28,3 +28,8 @@ def test_meal_items_are_not_broadcast(spark):
     items = spark.createDataFrame([(1, "x", 100.0)], "meal_id bigint, label string, grams double")
     plan = _plan(analytics.meal_from_labels(rel, items, food_postings(rel.foods)))
     assert "SortMergeJoin [label" in plan
+
+
+def test_pooled_values_move_facts_once(spark, tmp_path):
+    plan = _plan(reports.pooled_nutrient_values(_written(_release(spark), spark, tmp_path)))
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -33,3 +33,8 @@ def test_meal_items_are_not_broadcast(spark):
 def test_pooled_values_move_facts_once(spark, tmp_path):
     plan = _plan(reports.pooled_nutrient_values(_written(_release(spark), spark, tmp_path)))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_category_profiles_spread_facts_before_grouping(spark, tmp_path):
+    plan = _plan(analytics.category_nutrient_profile(_written(_release(spark), spark, tmp_path)))
+    assert "Exchange hashpartitioning(food_id" in plan and "REPARTITION_BY_NUM" in plan

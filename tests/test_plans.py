@@ -44,3 +44,8 @@ def test_complete_profiles_list_nutrients_without_moving_them(spark, tmp_path):
     plan = _plan(reports.complete_food_profiles(_written(_release(spark), spark, tmp_path)))
     listed = plan[: plan.index("Generate explode")]
     assert "Exchange hashpartitioning" not in listed
+
+
+def test_wide_rows_spread_facts_before_grouping(spark, tmp_path):
+    plan = _plan(analytics.nutrient_wide_matrix(_written(_release(spark), spark, tmp_path)))
+    assert "Exchange hashpartitioning(food_id" in plan and "REPARTITION_BY_NUM" in plan

@@ -49,3 +49,9 @@ def test_complete_profiles_list_nutrients_without_moving_them(spark, tmp_path):
 def test_wide_rows_spread_facts_before_grouping(spark, tmp_path):
     plan = _plan(analytics.nutrient_wide_matrix(_written(_release(spark), spark, tmp_path)))
     assert "Exchange hashpartitioning(food_id" in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_diary_nutrients_get_rows_after_the_last_shuffle(spark, tmp_path):
+    entries = spark.createDataFrame([(1, None, "N0417", 50.0)], "user_id bigint, eaten_at timestamp_ntz, code string, grams double")
+    plan = _plan(analytics.daily_totals(_written(_release(spark), spark, tmp_path), entries))
+    assert "Exchange hashpartitioning(user_id" not in plan[: plan.index("Generate explode")]

@@ -77,3 +77,27 @@ def test_search_reads_only_the_grams_of_its_term(spark, tiny_dir, capsys):
     jobs.search_foods_match(spark, tiny_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert "PushedFilters" in plan and "雞胸肉" in "".join(x for x in plan.splitlines() if "PushedFilters" in x and "gram" in x)
+
+
+def test_release_changes_reads_each_feed_a_few_times(spark):
+    """Labels, frequent codes and facts each take one pass over a feed, however many tables use them."""
+    passes = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    rows = [row(), row(integration_code="N0500"), row(analysis_item="P/M/S", content_per_100g="1/2/3")]
+    raw = feed(spark, rows)
+    old = raw.mapInPandas(count, raw.schema)
+    new = feed(spark, rows[:1])
+    changes = reports.release_changes(*(normalize.normalize(clean.clean_feed(x)) for x in (old, new))).collect()
+    assert len(changes) == 4 and {r.change for r in changes} == {"removed"}
+    assert passes.value <= 4 * len(rows)
+
+
+def test_ratio_without_a_nutrient_name_gives_no_measurement(spark):
+    rows = feed(spark, [row(analysis_item=None, content_per_100g="1/2/3"), row(analysis_item="P/M/S", content_per_100g="1/ 2 /x/4")])
+    found = normalize.measurements(clean.clean_feed(rows)).collect()
+    assert [r.value_per_100g for r in found] == [1.0, 2.0, None]

@@ -29,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from nutrispark.operators.analytics import DIARY_NUTRIENTS, current_entries, daily_totals
 from nutrispark.operators.normalize import Release
-from nutrispark.plans.diary import ENTRY_COLUMNS, DiaryTable
+from nutrispark.plans.diary import ENTRY_COLUMNS, ENTRY_SCHEMA, DiaryTable
 
 TOTALS_SCHEMA = "user_id bigint, day date, nutrient string, unit string, total double, version bigint"
 RESULT_COLUMNS = ["user_id", "day", "nutrient", "unit", "total"]
@@ -46,13 +46,15 @@ class DailyIntakeState:
     def apply_batch(self, release: Release, batch: DataFrame, batch_id: int, names: list[str]) -> None:
         """Merge one batch and write new totals for the keys it touches."""
         batch = batch.select(*ENTRY_COLUMNS)
-        self.entries.merge(batch, label=f"{batch_id:012d}")
-        touched = batch.select("entry_id").distinct()
+        merged = self.entries.merge(batch, label=f"{batch_id:012d}")
+        touched = self.spark.read.schema(ENTRY_SCHEMA).parquet(merged).select("entry_id")
+        # Kept, since every step below needs the keys and would search the history for them again.
         keys = (
             self.entries.history()
             .join(touched, "entry_id", "left_semi")
             .select("user_id", F.to_date("eaten_at").alias("day"))
             .distinct()
+            .checkpoint()
         )
         # Only entries with some version on a touched (person, day) can change
         # those days' totals; their latest versions are found without

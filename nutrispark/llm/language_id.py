@@ -125,4 +125,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     added = ["lang_pred", "score", "ambiguous"]
     kept = docs.drop(*added)
-    return kept.withColumn("_language", predict(F.col(text_col))).select(*kept.columns, "_language.*")
+    # A filter on the result of a deterministic function would call it a second time,
+    # in Python workers of its own.
+    found = predict.asNondeterministic()(F.col(text_col))
+    return kept.withColumn("_language", found).select(*kept.columns, "_language.*")

@@ -43,3 +43,11 @@ def test_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
     one = train_language_model(labelled.filter("lang = 'en'"))
     assert identify_languages(docs, one).filter("lang_pred = 'en'").count() == 3
+
+
+def test_a_filter_on_the_language_does_not_identify_texts_twice(spark):
+    """Sentences made up for the test."""
+    labelled = spark.createDataFrame([("the house is on the hill", "en"), ("das haus ist auf dem berg", "de")], "text string, lang string")
+    found = identify_languages(labelled, train_language_model(labelled)).filter("lang_pred != 'de'")
+    assert [r.lang_pred for r in found.collect()] == ["en"]
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -44,7 +44,7 @@ def moved_facts(standing: Release, replaced: DataFrame, foods: DataFrame, catego
     named = nutrients.select("name", F.col("id").alias("new_nutrient_id"))
     renamed = broadcast_if_small(measured.join(named, "name").select("nutrient_id", "new_nutrient_id"))
     facts = standing.food_nutrients.join(renamed, "nutrient_id").drop("nutrient_id")
-    found = salted_join(facts, moved, "food_id", hot_keys(facts, "food_id"), facts.columns).drop("food_id")
+    found = salted_join(facts, moved, "food_id", hot_keys(standing.food_nutrients, "food_id"), facts.columns).drop("food_id")
     return found.withColumnsRenamed({"new_food_id": "food_id", "new_nutrient_id": "nutrient_id"}).select(*FACT_COLUMNS)
 
 

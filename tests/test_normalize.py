@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from nutrispark.operators import analytics as an
+from nutrispark.operators import normalize as nm
 from nutrispark.operators.clean import clean_feed
-from nutrispark.operators.joins import with_dense_ids
+from nutrispark.operators.joins import hot_keys, with_dense_ids
 from nutrispark.operators.normalize import normalize
 from nutrispark.schema import RATIO_PARTS
 
@@ -78,3 +79,13 @@ def test_dense_ids_any_partitioning(spark, partitions):
     assert ids == list(range(1, 501))
     ordered = [r.k for r in sorted(out, key=lambda r: r.id)]
     assert ordered == sorted(ordered)
+
+
+def test_frequent_foods_are_found_without_working_out_measurements(spark, monkeypatch):
+    """Their codes are enough; splitting ratios and joining nutrients for it would double the work."""
+    searched = []
+    monkeypatch.setattr(nm, "hot_keys", lambda df, key: searched.append(df.select(key)) or hot_keys(df, key))
+    rel = normalize(clean_feed(base_fixture(spark)))
+    assert rel.food_nutrients.count() == 9
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in searched]
+    assert len(plans) == 1 and "Generate" not in plans[0] and "Join" not in plans[0]
